@@ -20,6 +20,9 @@ RESULT_COLUMNS = ["result_id", "year", "election_date", "election_id", "contest_
                   "precinct_id", "ward", "precinct", "total_votes", "option_name", "option_votes",
                   "option_percent"]
 
+# Lineage kept in the stored table so that a re-delivered file's rows can be replaced.
+LINEAGE_COLUMNS = ["path", "delivery_id"]
+
 # The order that numbers result rows; path makes it unique per row.
 RESULT_ORDER = ["election_id", "contest_id", "option_position", "line_no", "path"]
 
@@ -27,16 +30,18 @@ RESULT_ORDER = ["election_id", "contest_id", "option_position", "line_no", "path
 class Archive:
     """The input tables of one archive folder and the plans derived from them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, lines: DataFrame | None = None):
+        """``lines`` replaces the folder's delivery log, for loads over part of it."""
         self.spark = spark
         self.tables_dir = tables_dir
+        self._lines = lines
 
     def table(self, name: str) -> DataFrame:
         return t.read_table(self.spark, self.tables_dir, name)
 
     # --- delivery log and files -------------------------------------------
     def lines(self) -> DataFrame:
-        return self.table(t.CONTEST_LINES)
+        return self._lines if self._lines is not None else self.table(t.CONTEST_LINES)
 
     def headers(self) -> DataFrame:
         """One row per current path with header and path parts (no line counts)."""
@@ -88,14 +93,16 @@ class Archive:
 
         Metadata is joined per file, not per row: only files of elections in
         the metadata are kept, labelled with year, date and contest name.
-        Extra columns ``path, kind, line_no, option_position`` are kept for
-        the views and reports built on these rows.
+        Extra columns ``path, source_delivery_id, kind, line_no,
+        option_position`` are kept for the views, reports and merges built on
+        these rows.
         """
         files = (self.loadable_files()
                  .join(self.elections().select("election_id", "year", "election_date"), "election_id")
                  .join(self.races(), ["election_id", "contest_id"], "left")
-                 .select("delivery_id", "path", "election_id", "contest_id", "kind", "specs", "total_idx",
-                         "precinct_id_idx", "ward_idx", "precinct_idx", "year", "election_date",
+                 .select("delivery_id", F.col("delivery_id").alias("source_delivery_id"), "path",
+                         "election_id", "contest_id", "kind", "specs", "total_idx", "precinct_id_idx", "ward_idx", "precinct_idx", "year", "election_date",
                          "contest_name"))
-        keep = ["path", "kind", "year", "election_date", "election_id", "contest_id", "contest_name"]
+        keep = ["path", "source_delivery_id", "kind", "year", "election_date", "election_id", "contest_id",
+                "contest_name"]
         return unpivot_lines(self.data_lines(files), keep=keep)

@@ -15,14 +15,16 @@ from wardline.functions.text import clean_percent, clean_vote_count
 from wardline.operators import contest_files as cf
 from wardline.operators.numbering import assign_consecutive_ids
 from wardline.operators.unpivot import count_fields, explode_cells, percent_fields
-from wardline.plans.archive import RESULT_COLUMNS, RESULT_ORDER, Archive
+from wardline.plans.archive import LINEAGE_COLUMNS, RESULT_COLUMNS, RESULT_ORDER, Archive
 from wardline.session import scratch_path
 from wardline.sources import sinks
 from wardline.sources.deliveries import current_lines
 
-RESULTS_SCHEMA = ("result_id bigint, election_date string, election_id int, contest_id int, "
-                  "contest_name string, precinct_id string, ward string, precinct string, total_votes int, "
-                  "option_name string, option_votes int, option_percent double, year int")
+STORED_SCHEMA = ("result_id bigint, election_date string, election_id int, contest_id int, "
+                 "contest_name string, precinct_id string, ward string, precinct string, total_votes int, "
+                 "option_name string, option_votes int, option_percent double, path string, "
+                 "delivery_id bigint, year int")
+STORED_COLUMNS = RESULT_COLUMNS + LINEAGE_COLUMNS
 
 
 def current_file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,9 +118,21 @@ def turnout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the full load --------------------------------------------------------
 
+def number_rows(rows: DataFrame, start=1) -> DataFrame:
+    """Result rows with consecutive ``result_id`` values from ``start``, plus their lineage."""
+    return (assign_consecutive_ids(rows, RESULT_ORDER, "result_id", start=start)
+            .withColumn("delivery_id", F.col("source_delivery_id"))
+            .select(*STORED_COLUMNS))
+
+
 def numbered_results(a: Archive) -> DataFrame:
     """The results table with consecutive ``result_id`` values, not yet written."""
-    return assign_consecutive_ids(a.result_rows(), RESULT_ORDER, "result_id").select(*RESULT_COLUMNS)
+    return number_rows(a.result_rows()).select(*RESULT_COLUMNS)
+
+
+def read_results(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
+    """A stored results table with its columns in order."""
+    return sinks.read_partitioned(spark, path, STORED_COLUMNS if lineage else RESULT_COLUMNS, STORED_SCHEMA)
 
 
 @dataclass
@@ -153,9 +167,13 @@ def run_results_load(spark: SparkSession, tables_dir: str, output_path: str) ->
     earlier rows, so a rerun after a stop gives the same table. Any failing
     stage raises; nothing is swallowed.
     """
-    a = Archive(spark, tables_dir)
-    sinks.write_partitioned(numbered_results(a), output_path, "year")
-    results = sinks.read_partitioned(spark, output_path, RESULT_COLUMNS, RESULTS_SCHEMA)
+    return load_results_from(Archive(spark, tables_dir), output_path)
+
+
+def load_results_from(a: Archive, output_path: str) -> ResultsLoad:
+    """Load the results of an archive (possibly over part of its log) into ``output_path``."""
+    sinks.write_partitioned(number_rows(a.result_rows()), output_path, "year")
+    results = read_results(a.spark, output_path)
     return ResultsLoad(results, rejected_files(a), unlisted_election_report(a), output_path)
 
 
