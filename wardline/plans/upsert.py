@@ -61,6 +61,15 @@ def replace_file_rows(spark: SparkSession, table_path: str, affected: DataFrame,
     sinks.write_partitioned(new_rows, staged_new, "year")
     new_rows = read_results(spark, staged_new, lineage=True)
 
+    # The report is staged now: the stored files it is computed from are replaced below.
+    before = old_rows.select("path").distinct()
+    after = new_rows.select("path").distinct()
+    report_path = scratch_path(spark, "merge-report")
+    (before.select("path", F.lit("replaced").alias("change"))
+     .unionByName(after.join(before, "path", "left_anti").select("path", F.lit("added").alias("change")))
+     .write.parquet(report_path))
+    report = spark.read.parquet(report_path)
+
     years = [r[0] for r in old_rows.select("year").union(new_rows.select("year")).distinct().collect()]
     in_years = F.coalesce(F.col("year").isin([y for y in years if y is not None]), F.lit(False))
     if None in years:
@@ -77,10 +86,8 @@ def replace_file_rows(spark: SparkSession, table_path: str, affected: DataFrame,
         sinks.write_partitioned(read_results(spark, whole, lineage=True), table_path, "year")
     else:
         sinks.write_partitioned(staged_rows, table_path, "year", dynamic=True)
-
-    before = old_rows.select("path").distinct()
-    after = new_rows.select("path").distinct()
-    return MergeReport(replaced_files=before, added_files=after.join(before, "path", "left_anti"),
+    return MergeReport(replaced_files=report.where(F.col("change") == "replaced").select("path"),
+                       added_files=report.where(F.col("change") == "added").select("path"),
                        rewritten_years=sorted(years, key=lambda y: (y is None, y)))
 
 
