@@ -23,9 +23,10 @@ def split_csv_line(line: Column) -> Column:
     A field that starts with a double quote runs to its closing quote, so
     commas inside it do not split, and two double quotes stand for one.
     Empty fields are empty strings; an empty line is one empty field.
+    A line without quotes takes a plain split on commas.
     """
     fields = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(fields, _unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.transform(fields, _unquote))
 
 
 def csv_quote(field: Column) -> Column:
