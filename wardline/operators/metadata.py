@@ -69,7 +69,7 @@ def metadata_profile(merged: DataFrame) -> DataFrame:
 
     A year counts when it is a JSON integer or text that is a whole number.
     """
-    year_text = json_text_field(F.col("entry_json"), "year")
+    year_text = F.trim(json_text_field(F.col("entry_json"), "year"))
     entries = election_entries(merged).select(digits_to_int(year_text).alias("year"))
     return entries.agg(F.count(F.lit(1)).alias("election_keys"),
                        F.sort_array(F.collect_set("year")).alias("years"))
@@ -112,8 +112,8 @@ PARTY_SUFFIX_PATTERN = r"- (REP|DEM|LIB)$"
 
 
 def strip_space(text: Column) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove white space (Unicode rules) at both ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def decode_entities(text: Column) -> Column:

@@ -299,3 +299,8 @@ def election_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_year = b.year_vintages(elections, Boundaries(spark, tables_dir).vintages())
     return elections.join(by_year, "year", "left").select("election_id", "year", "valid_from_year",
                                                            "file_path")
+
+
+def boundary_load_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vintage boundary files the load rejects, with the reason."""
+    return rejected_boundary_files(Boundaries(spark, tables_dir))

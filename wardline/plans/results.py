@@ -180,3 +180,8 @@ def load_results_from(a: Archive, output_path: str) -> ResultsLoad:
 def load_election_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load into a fresh table under the shared checkpoint folder; returns the table."""
     return run_results_load(spark, tables_dir, scratch_path(spark, "election_results")).results
+
+
+def rejected_contest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contest files a results load leaves out, with the reason."""
+    return rejected_files(Archive(spark, tables_dir))
