@@ -245,6 +245,255 @@ MERGE_MANUAL_ENTRIES_SQL = RESULTS_BASE_CTE + """
 SELECT entry_key, source, entry_json FROM merged_meta
 """
 
+CONTEST_ROWS_SQL = RESULTS_BASE_CTE + """
+SELECT k.path, k.election_id, k.contest_id, p.line_no, k.header, p.cells
+FROM kinds k JOIN parsed p ON p.delivery_id = k.delivery_id AND p.line_no <> 0
+"""
+
+_VOTE_CLEAN = ("CASE WHEN regexp_extract(coalesce({c}, ''), '([0-9]+)', 1) = '' THEN 0 "
+               "ELSE TRY_CAST(regexp_extract({c}, '([0-9]+)', 1) AS INTEGER) END")
+_PERCENT_CLEAN = ("coalesce(TRY_CAST(nullif(regexp_extract(coalesce({c}, ''), '([0-9]+\\.?[0-9]*)', 1), '') "
+                  "AS DOUBLE), 0.0)")
+
+CLEAN_VOTE_CELLS_SQL = RESULTS_BASE_CTE + """
+, fields AS (
+    SELECT k.path, k.delivery_id,
+           unnest(list_filter([{'column_name': 'total', 'idx': list_position(k.header, 'total') - 1}],
+                              lambda x: list_contains(k.header, 'total'))
+                  || list_transform(k.options, lambda o: {'column_name': o.name, 'idx': o.idx})) AS f
+    FROM kinds k WHERE k.kind = 'results'
+), cells AS (
+    SELECT f.path, p.line_no, f.f.column_name AS column_name, p.cells[f.f.idx + 1] AS raw
+    FROM fields f JOIN parsed p ON p.delivery_id = f.delivery_id AND p.line_no <> 0)
+SELECT path, line_no, column_name, raw, """ + _VOTE_CLEAN.format(c="raw") + """ AS clean FROM cells
+"""
+
+CLEAN_PERCENT_CELLS_SQL = RESULTS_BASE_CTE + """
+, fields AS (
+    SELECT k.path, k.delivery_id,
+           unnest(list_filter(list_transform(k.header, lambda h, i: {'column_name': h, 'idx': i - 1}),
+                              lambda o: ends_with(o.column_name, ' Percent'))) AS f
+    FROM kinds k WHERE k.kind = 'results'
+), cells AS (
+    SELECT f.path, p.line_no, f.f.column_name AS column_name, p.cells[f.f.idx + 1] AS raw
+    FROM fields f JOIN parsed p ON p.delivery_id = f.delivery_id AND p.line_no <> 0)
+SELECT path, line_no, column_name, raw, """ + _PERCENT_CLEAN.format(c="raw") + """ AS clean FROM cells
+"""
+
+REPAIRED_CTE = RESULTS_BASE_CTE + """
+, widths AS (
+    SELECT delivery_id, len(cells) AS n, count(*) AS c FROM parsed WHERE line_no <> 0 GROUP BY delivery_id, n
+), mode_width AS (
+    SELECT delivery_id, n FROM (
+        SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY c DESC, n DESC) AS rn FROM widths)
+    WHERE rn = 1
+), repaired AS (
+    SELECT f.path, f.delivery_id, CAST(len(coalesce(f.header, [])) AS INTEGER) AS width,
+           CAST(m.n AS INTEGER) AS line_width, m.n = len(coalesce(f.header, [])) + 1 AS repaired,
+           CASE WHEN m.n = len(coalesce(f.header, [])) + 1 THEN list_prepend('id', coalesce(f.header, []))
+                ELSE coalesce(f.header, []) END AS new_header
+    FROM files f JOIN mode_width m ON m.delivery_id = f.delivery_id
+    WHERE ends_with(f.path, '.csv')
+), keyed AS (
+    SELECT *,
+           coalesce(list_filter(new_header, lambda h: lower(h) = 'ward')[1],
+                    list_filter(new_header, lambda h: contains(lower(h), 'ward'))[1]) AS ward_column,
+           coalesce(list_filter(new_header, lambda h: lower(h) = 'precinct')[1],
+                    list_filter(new_header, lambda h: h <> 'precinct_id' AND contains(lower(h), 'precinct'))[1])
+               AS precinct_column
+    FROM repaired
+)
+"""
+
+REPAIRED_HEADERS_SQL = REPAIRED_CTE + """
+SELECT path, width, line_width, repaired, new_header FROM repaired
+"""
+
+KEY_COLUMNS_SQL = REPAIRED_CTE + """
+SELECT path, ward_column, precinct_column,
+       CASE WHEN ward_column IS NOT NULL AND precinct_column IS NOT NULL THEN 'ok' ELSE 'missing key columns' END
+           AS status
+FROM keyed
+"""
+
+_WHOLE = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+PRECINCT_KEYS_SQL = REPAIRED_CTE + """
+, cells AS (
+    SELECT k.path, p.line_no, p.cells[list_position(k.new_header, k.ward_column)] AS ward,
+           p.cells[list_position(k.new_header, k.precinct_column)] AS precinct
+    FROM keyed k JOIN parsed p ON p.delivery_id = k.delivery_id AND p.line_no <> 0
+    WHERE k.ward_column IS NOT NULL AND k.precinct_column IS NOT NULL)
+SELECT path, line_no, ward, precinct,
+       CASE WHEN (""" + _WHOLE.format(c="ward") + """) IS NOT NULL AND (""" + _WHOLE.format(c="precinct") + """)
+                 IS NOT NULL
+            THEN printf('%02d%03d', """ + _WHOLE.format(c="ward") + """, """ + _WHOLE.format(c="precinct") + """)
+       END AS precinct_id
+FROM cells
+"""
+
+LEGACY_ID_COLUMNS_SQL = REPAIRED_CTE + """
+SELECT path, CAST(f.position AS INTEGER) AS position, f.column_name FROM (
+    SELECT path, unnest(list_filter(list_transform(new_header, lambda h, i: {'position': i - 1, 'column_name': h}),
+                  lambda o: o.column_name <> 'precinct_id'
+                            AND regexp_matches(o.column_name, '(?i)(^|[^a-z0-9])id([^a-z0-9]|$)'))) AS f
+    FROM repaired)
+"""
+
+HEADER_CATALOG_SQL = RESULTS_BASE_CTE + """
+SELECT header, count(*) AS files, CAST(sum(data_lines) AS BIGINT) AS data_lines, min(path) AS example_path
+FROM classed GROUP BY header
+"""
+
+DUPLICATE_PRECINCT_LINES_SQL = RESULTS_BASE_CTE + """
+, pids AS (
+    SELECT k.path, p.line_no, p.cells[list_position(k.header, 'precinct_id')] AS precinct_id
+    FROM kinds k JOIN parsed p ON p.delivery_id = k.delivery_id AND p.line_no <> 0
+    WHERE k.kind IN ('results', 'turnout'))
+SELECT path, precinct_id, count(*) AS line_count, list_sort(list(line_no)) AS line_nos
+FROM pids WHERE precinct_id <> '' GROUP BY path, precinct_id HAVING count(*) >= 2
+"""
+
+WARD_RESULTS_SQL = RESULTS_BASE_CTE + """
+SELECT election_id, contest_id, """ + _WHOLE.format(c="ward") + """ AS ward_number, option_name,
+       CAST(sum(option_votes) AS BIGINT) AS votes, count(DISTINCT precinct_id) AS precincts,
+       CAST(sum(total_votes) AS BIGINT) AS total_votes
+FROM results WHERE kind = 'results' GROUP BY ALL
+"""
+
+WARD_TURNOUT_SQL = RESULTS_BASE_CTE + """
+, sums AS (
+    SELECT election_id, year, """ + _WHOLE.format(c="ward") + """ AS ward_number,
+           CAST(coalesce(sum(option_votes) FILTER (WHERE option_name = 'registered'), 0) AS BIGINT) AS registered,
+           CAST(coalesce(sum(option_votes) FILTER (WHERE option_name = 'ballots'), 0) AS BIGINT) AS ballots,
+           count(DISTINCT precinct_id) AS precincts
+    FROM results WHERE kind = 'turnout' GROUP BY ALL)
+SELECT election_id, year, ward_number, registered, ballots,
+       CASE WHEN registered <> 0 THEN 100.0 * ballots / registered END AS turnout, precincts
+FROM sums
+"""
+
+CONTEST_LEADERS_SQL = CONTEST_TOTALS_SQL.replace("""SELECT election_id, contest_id, contest_name, option_name, votes,
+       CASE WHEN""", """, shares AS (SELECT election_id, contest_id, contest_name, option_name, votes,
+       CASE WHEN""").rstrip().rstrip("\\n") + """)
+, ranked AS (
+    SELECT *, row_number() OVER w AS rnk, lead(votes) OVER w AS next_votes,
+           count(*) OVER (PARTITION BY election_id, contest_id) AS n_options
+    FROM shares
+    WINDOW w AS (PARTITION BY election_id, contest_id ORDER BY votes DESC NULLS LAST, option_name ASC))
+SELECT election_id, contest_id, contest_name, option_name AS leader, votes AS leader_votes,
+       CASE WHEN n_options = 1 THEN NULL WHEN votes IS NOT DISTINCT FROM next_votes THEN 0
+            ELSE votes - next_votes END AS margin,
+       n_options > 1 AND votes IS NOT DISTINCT FROM next_votes AS tied
+FROM ranked WHERE rnk = 1
+"""
+
+PERCENT_MISMATCHES_SQL = RESULTS_BASE_CTE + """
+, checked AS (
+    SELECT election_id, contest_id, line_no, option_name, option_votes, total_votes, option_percent,
+           CASE WHEN option_votes IS NULL THEN NULL
+                WHEN coalesce(total_votes, 0) = 0 THEN 0.0
+                ELSE round(100.0 * option_votes / total_votes, 2) END AS expected
+    FROM tall WHERE kind = 'results' AND has_percent)
+SELECT * FROM checked WHERE expected IS NULL OR abs(option_percent - expected) > 0.005
+"""
+
+OPTION_NAME_VARIANTS_SQL = RESULTS_BASE_CTE + """
+, names AS (SELECT option_name, count(*) AS n FROM results GROUP BY option_name)
+SELECT lower(regexp_replace(option_name, '^\\s+|\\s+$', '', 'g')) AS normal, list_sort(list(option_name)) AS variants,
+       CAST(sum(n) AS BIGINT) AS rows
+FROM names GROUP BY normal HAVING count(*) >= 2
+"""
+
+CONTEST_CATALOG_SQL = RESULTS_BASE_CTE + """
+SELECT election_id, contest_id, max(contest_name) AS contest_name, max(year) AS year, max(kind) AS kind,
+       list_transform(list_sort(list(DISTINCT {'p': option_position, 'n': option_name})), lambda x: x.n) AS options,
+       count(DISTINCT precinct_id) AS precincts, count(*) AS result_rows
+FROM results GROUP BY election_id, contest_id
+"""
+
+INGEST_REPORT_SQL = RESULTS_BASE_CTE + """
+, folders AS (
+    SELECT TRY_CAST(f.folder AS INTEGER) AS election_id,
+           count(*) FILTER (WHERE ends_with(f.path, '.csv')) AS found,
+           count(*) FILTER (WHERE k.kind IN ('results', 'turnout')) AS succeeded,
+           count(*) FILTER (WHERE k.kind = 'rejected') AS failed,
+           count(*) FILTER (WHERE ends_with(f.path, '.csv') AND NOT f.found) AS skipped
+    FROM found_files f LEFT JOIN kinds k ON k.path = f.path
+    WHERE regexp_full_match(f.folder, '[0-9]+') GROUP BY f.folder
+), rows AS (
+    SELECT election_id, count(*) AS result_rows,
+           count(*) FILTER (WHERE kind = 'results' AND option_votes IS NULL)
+           + count(*) FILTER (WHERE kind = 'results' AND option_position = 0 AND total_votes IS NULL) AS overflow_cells
+    FROM results GROUP BY election_id)
+SELECT f.election_id, f.found, f.succeeded, f.failed, f.skipped,
+       CAST(coalesce(r.result_rows, 0) AS BIGINT) AS result_rows,
+       CAST(coalesce(r.overflow_cells, 0) AS BIGINT) AS overflow_cells
+FROM folders f JOIN elections e ON e.election_id = f.election_id
+LEFT JOIN rows r ON r.election_id = f.election_id
+"""
+
+LATE_FILE_DELIVERIES_SQL = RESULTS_BASE_CTE + """
+, days AS (
+    SELECT election_id, TRY_CAST(printf('%s-%02d-%02d',
+               CASE WHEN len(regexp_extract(election_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$', 3)) = 2
+                    THEN '20' || regexp_extract(election_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$', 3)
+                    ELSE regexp_extract(election_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$', 3) END,
+               TRY_CAST(regexp_extract(election_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$', 1) AS INTEGER),
+               TRY_CAST(regexp_extract(election_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$', 2) AS INTEGER))
+           AS DATE) AS day
+    FROM elections WHERE regexp_full_match(election_date, '[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})')
+), log AS (
+    SELECT path, count(DISTINCT delivery_id) AS deliveries, min(received_at) AS first_received,
+           max(received_at) AS last_received
+    FROM contest_lines GROUP BY path)
+SELECT k.path, k.election_id, l.deliveries, l.first_received, l.last_received,
+       CAST(date_diff('day', d.day, CAST(l.first_received AS DATE)) AS INTEGER) AS days_late,
+       date_diff('day', d.day, CAST(l.first_received AS DATE)) > 30 AS late
+FROM kinds k JOIN days d ON d.election_id = k.election_id AND d.day IS NOT NULL JOIN log l ON l.path = k.path
+"""
+
+REDELIVERED_LINE_CHANGES_SQL = """
+WITH deliveries AS (
+    SELECT path, delivery_id, max(received_at) AS received_at FROM contest_lines GROUP BY path, delivery_id
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY received_at DESC, delivery_id DESC) AS rnk
+    FROM deliveries
+), lines AS (SELECT DISTINCT delivery_id, line_no, line FROM contest_lines
+), cur AS (
+    SELECT r.path, l.line_no, l.line FROM ranked r JOIN lines l USING (delivery_id)
+    WHERE r.rnk = 1 AND r.path IN (SELECT path FROM ranked WHERE rnk = 2)
+), prev AS (
+    SELECT r.path, l.line_no, l.line FROM ranked r JOIN lines l USING (delivery_id) WHERE r.rnk = 2)
+SELECT coalesce(p.path, c.path) AS path, coalesce(p.line_no, c.line_no) AS line_no, p.line AS previous_line,
+       c.line AS current_line
+FROM prev p FULL OUTER JOIN cur c ON p.path = c.path AND p.line_no = c.line_no
+WHERE p.line IS DISTINCT FROM c.line
+"""
+
+METADATA_PROFILE_SQL = RESULTS_BASE_CTE + """
+SELECT count(*) AS election_keys,
+       coalesce(list_sort(list(DISTINCT y) FILTER (WHERE y IS NOT NULL)), []) AS years
+FROM (SELECT CASE WHEN regexp_full_match(trim(json_extract_string(entry_json, '$.year')), '[0-9]+')
+                  THEN TRY_CAST(trim(json_extract_string(entry_json, '$.year')) AS INTEGER) END AS y
+      FROM merged_meta WHERE regexp_full_match(entry_key, '[0-9]+'))
+"""
+
+PARSED_ELECTION_LABELS_SQL = """
+SELECT page_id, election_key,
+       CASE WHEN regexp_full_match(string_split(label_text, ' ')[1], '[0-9]+')
+            THEN TRY_CAST(string_split(label_text, ' ')[1] AS INTEGER) END AS year,
+       string_split(label_text, ' ')[-1] AS election_date,
+       replace(label_text, ' - ' || string_split(label_text, ' ')[-1], '') AS label
+FROM result_pages
+"""
+
+ELECTION_VINTAGES_SQL = RESULTS_BASE_CTE + """
+SELECT e.election_id, e.year, v.valid_from_year, v.file_path
+FROM elections e LEFT JOIN boundary_vintages v
+  ON v.valid_from_year <= e.year AND (v.valid_to_year IS NULL OR e.year <= v.valid_to_year)
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "current_file_versions": CURRENT_FILE_VERSIONS_SQL,
@@ -266,4 +515,25 @@ REFERENCE_SQL = {
     "metadata_elections": METADATA_ELECTIONS_SQL,
     "metadata_races": METADATA_RACES_SQL,
     "merge_manual_entries": MERGE_MANUAL_ENTRIES_SQL,
+    "contest_rows": CONTEST_ROWS_SQL,
+    "clean_vote_cells": CLEAN_VOTE_CELLS_SQL,
+    "clean_percent_cells": CLEAN_PERCENT_CELLS_SQL,
+    "repaired_headers": REPAIRED_HEADERS_SQL,
+    "key_columns": KEY_COLUMNS_SQL,
+    "precinct_keys": PRECINCT_KEYS_SQL,
+    "legacy_id_columns": LEGACY_ID_COLUMNS_SQL,
+    "header_catalog": HEADER_CATALOG_SQL,
+    "duplicate_precinct_lines": DUPLICATE_PRECINCT_LINES_SQL,
+    "ward_results": WARD_RESULTS_SQL,
+    "ward_turnout": WARD_TURNOUT_SQL,
+    "contest_leaders": CONTEST_LEADERS_SQL,
+    "percent_mismatches": PERCENT_MISMATCHES_SQL,
+    "option_name_variants": OPTION_NAME_VARIANTS_SQL,
+    "contest_catalog": CONTEST_CATALOG_SQL,
+    "ingest_report": INGEST_REPORT_SQL,
+    "late_file_deliveries": LATE_FILE_DELIVERIES_SQL,
+    "redelivered_line_changes": REDELIVERED_LINE_CHANGES_SQL,
+    "metadata_profile": METADATA_PROFILE_SQL,
+    "parsed_election_labels": PARSED_ELECTION_LABELS_SQL,
+    "election_vintages": ELECTION_VINTAGES_SQL,
 }
