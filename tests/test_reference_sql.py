@@ -6,7 +6,10 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from wardline.plans import boundaries, metadata, results, views
-from wardline.plans.results_sql import REFERENCE_SQL
+from wardline.plans.boundaries_sql import REFERENCE_SQL as BOUNDARY_SQL
+from wardline.plans.results_sql import REFERENCE_SQL as RESULTS_SQL
+
+REFERENCE_SQL = {**RESULTS_SQL, **BOUNDARY_SQL}
 
 MODULES = [results, views, metadata, boundaries]
 

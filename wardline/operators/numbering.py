@@ -7,10 +7,11 @@ the sort, and the offset of each partition is a running sum over a table
 with one row per partition, which is the only thing broadcast.
 
 The range bounds come from sampling, and every separately planned exchange
-samples again, so the partitioned rows are checkpointed once (to the
-shared checkpoint folder) and both the partition counts and the positions
-are read from that one copy. The order key must be unique per row, so the
-numbering is the same on every run.
+samples again, so the partitioned rows are written once as a Parquet table
+in the shared checkpoint folder, and both the partition counts and the
+positions are read from that one copy. It cuts the lineage, survives lost
+executors, and the count reads a single column. The order key must be
+unique per row, so the numbering is the same on every run.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.session import checkpoint_root
+from wardline.session import scratch_path
 
 _PART = "__part"
 _POS = "__pos"
@@ -48,8 +49,9 @@ def assign_consecutive_ids(df: DataFrame, order: list[str | Column], id_col: str
               # right after the sort that place follows the order key.
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PART).cast("long"), 33)))
-    checkpoint_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    staged = scratch_path(df.sparkSession, "numbering")
+    ranged.write.parquet(staged)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(staged)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     offsets = counts.select(
         _PART, (F.sum(_COUNT).over(Window.orderBy(_PART)) - F.col(_COUNT)).alias(_OFFSET))
