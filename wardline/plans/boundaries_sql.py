@@ -4,6 +4,8 @@ Properties are read with DuckDB's JSON functions, an independent check of
 the jobs' own reading of property text.
 """
 
+from wardline.plans.results_sql import RESULTS_BASE_CTE
+
 BOUNDARY_BASE_CTE = r"""
 WITH features AS (
     SELECT DISTINCT file_path, feature_pos, collection_type, properties, geometry FROM boundary_features
@@ -151,3 +153,82 @@ REFERENCE_SQL = {
     "geojson_profile": GEOJSON_PROFILE_SQL,
     "audit_boundary_files": AUDIT_BOUNDARY_FILES_SQL,
 }
+
+
+def _with_results(results_base_cte: str) -> str:
+    """The results CTEs followed by the boundary CTEs, with stored IDs and WKT."""
+    boundary = BOUNDARY_BASE_CTE.replace("WITH features AS", ", features AS", 1)
+    return results_base_cte + boundary + r"""
+, shapes AS (
+    SELECT file_path, feature_pos, json_extract_string(geometry, '$.type') AS gtype,
+           translate(regexp_replace(regexp_replace(regexp_replace(
+               regexp_extract(geometry, '"coordinates"\s*:\s*(\[[-+0-9.eE,\s\[\]]*\])', 1),
+               '\[\s*([-+0-9.eE]+)\s*,\s*([-+0-9.eE]+)\s*\]', '\1 \2', 'g'),
+               '\s*([\[\]])\s*', '\1', 'g'), '\s*,\s*', ', ', 'g'), '[]', '()') AS body
+    FROM features
+), stored_rows AS (
+    SELECT row_number() OVER (ORDER BY v.valid_from_year, r.feature_pos, r.file_path) AS precinct_geometry_id,
+           r.precinct_id, v.valid_from_year, v.valid_to_year,
+           CASE s.gtype WHEN 'Polygon' THEN 'POLYGON ' || s.body WHEN 'MultiPolygon' THEN 'MULTIPOLYGON ' || s.body
+           END AS geometry
+    FROM repaired r JOIN boundary_vintages v USING (file_path)
+    JOIN shapes s ON s.file_path = r.file_path AND s.feature_pos = r.feature_pos
+    WHERE r.kept
+), numbered_results AS (
+    SELECT row_number() OVER (ORDER BY election_id, contest_id, option_position, line_no, path) AS result_id, *
+    FROM results
+), joined AS (
+    SELECT n.*, g.precinct_geometry_id, g.valid_from_year, g.geometry
+    FROM numbered_results n LEFT JOIN stored_rows g
+      ON g.precinct_id = n.precinct_id AND g.valid_from_year <= n.year
+         AND (g.valid_to_year IS NULL OR n.year <= g.valid_to_year)
+)
+"""
+
+
+JOINED_CTE = _with_results(RESULTS_BASE_CTE)
+
+RESULTS_WITH_BOUNDARIES_SQL = JOINED_CTE + """
+SELECT result_id, year, election_date, election_id, contest_id, contest_name, precinct_id, ward, precinct,
+       total_votes, option_name, option_votes, option_percent, precinct_geometry_id, valid_from_year, geometry
+FROM joined
+"""
+
+CONTEST_MAP_LAYER_SQL = JOINED_CTE + """
+SELECT election_id, contest_id, max(contest_name) AS contest_name, max(year) AS year, precinct_id, option_name,
+       CAST(sum(option_votes) AS BIGINT) AS option_votes, CAST(sum(total_votes) AS BIGINT) AS total_votes,
+       max(valid_from_year) AS valid_from_year, max(geometry) AS geometry
+FROM joined WHERE precinct_id IS NOT NULL GROUP BY election_id, contest_id, precinct_id, option_name
+"""
+
+PRECINCT_TURNOUT_SQL = JOINED_CTE + """
+, sums AS (
+    SELECT election_id, max(year) AS year, precinct_id,
+           CAST(coalesce(sum(option_votes) FILTER (WHERE option_name = 'registered'), 0) AS BIGINT) AS registered,
+           CAST(coalesce(sum(option_votes) FILTER (WHERE option_name = 'ballots'), 0) AS BIGINT) AS ballots,
+           max(geometry) AS geometry
+    FROM joined WHERE kind = 'turnout' AND precinct_id IS NOT NULL GROUP BY election_id, precinct_id)
+SELECT election_id, year, precinct_id, registered, ballots,
+       CASE WHEN registered <> 0 THEN 100.0 * ballots / registered END AS turnout, geometry
+FROM sums
+"""
+
+UNMATCHED_PRECINCTS_SQL = JOINED_CTE + """
+SELECT election_id, max(year) AS year, precinct_id,
+       bool_or(EXISTS (SELECT 1 FROM boundary_vintages v WHERE v.valid_from_year <= year
+                       AND (v.valid_to_year IS NULL OR year <= v.valid_to_year))) AS has_vintage,
+       count(*) AS result_rows
+FROM joined WHERE precinct_id IS NOT NULL AND precinct_geometry_id IS NULL GROUP BY election_id, precinct_id
+"""
+
+LOAD_PRECINCT_BOUNDARIES_SQL = JOINED_CTE + """
+SELECT precinct_geometry_id, precinct_id, valid_from_year, valid_to_year, geometry FROM stored_rows
+"""
+
+REFERENCE_SQL.update({
+    "results_with_boundaries": RESULTS_WITH_BOUNDARIES_SQL,
+    "contest_map_layer": CONTEST_MAP_LAYER_SQL,
+    "precinct_turnout": PRECINCT_TURNOUT_SQL,
+    "unmatched_precincts": UNMATCHED_PRECINCTS_SQL,
+    "load_precinct_boundaries": LOAD_PRECINCT_BOUNDARIES_SQL,
+})

@@ -125,6 +125,18 @@ def number_rows(rows: DataFrame, start=1) -> DataFrame:
             .select(*STORED_COLUMNS))
 
 
+def unique_id_rows(rows: DataFrame, start: int) -> DataFrame:
+    """Result rows with unique ``result_id`` values of at least ``start``, plus their lineage.
+
+    For merges, where IDs need only be unique and above the stored maximum:
+    no sort is needed, each row takes ``start`` plus its partition-unique
+    number.
+    """
+    return (rows.withColumn("result_id", (F.lit(start) + F.monotonically_increasing_id()).cast("bigint"))
+            .withColumn("delivery_id", F.col("source_delivery_id"))
+            .select(*STORED_COLUMNS))
+
+
 def numbered_results(a: Archive) -> DataFrame:
     """The results table with consecutive ``result_id`` values, not yet written."""
     return number_rows(a.result_rows()).select(*RESULT_COLUMNS)

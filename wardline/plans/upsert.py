@@ -3,8 +3,8 @@
 A file is affected when new lines belong to its current delivery: a new
 delivery replaces all rows of the older one, and more lines of the current
 delivery change its rows. Affected files are loaded again from all of their
-current lines; every other file keeps its rows and IDs. New rows are
-numbered above the largest stored ``result_id``.
+current lines; every other file keeps its rows and IDs. New rows get unique
+IDs above the largest stored ``result_id``.
 
 Only the ``year`` partitions that change are rewritten. They are first
 staged in a new folder, so no job reads and overwrites the same files.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.plans.archive import Archive
-from wardline.plans.results import STORED_COLUMNS, load_results_from, number_rows, read_results
+from wardline.plans.results import STORED_COLUMNS, load_results_from, read_results, unique_id_rows
 from wardline.session import scratch_path
 from wardline.sources import sinks
 from wardline.sources import tables as t
@@ -56,9 +56,10 @@ def replace_file_rows(spark: SparkSession, table_path: str, affected: DataFrame,
     largest = stored.agg(F.max("result_id")).first()[0] or 0
     paths = affected.select("path").distinct()
     old_rows = stored.join(paths, "path", "left_semi")
+    # The new rows are staged once: they are used several times below, and
+    # their IDs must be the ones written.
     staged_new = scratch_path(spark, "merge-new")
-    new_rows = new_rows_of(largest + 1)
-    sinks.write_partitioned(new_rows, staged_new, "year")
+    sinks.write_partitioned(new_rows_of(largest + 1), staged_new, "year")
     new_rows = read_results(spark, staged_new, lineage=True)
 
     # The report is staged now: the stored files it is computed from are replaced below.
@@ -98,7 +99,7 @@ def merge_lines(spark: SparkSession, tables_dir: str, table_path: str, all_lines
     current = all_lines.join(affected, ["path", "delivery_id"], "left_semi")
 
     def new_rows_of(start: int) -> DataFrame:
-        return number_rows(Archive(spark, tables_dir, lines=current).result_rows(), start=start)
+        return unique_id_rows(Archive(spark, tables_dir, lines=current).result_rows(), start)
 
     return replace_file_rows(spark, table_path, affected, new_rows_of)
 
