@@ -51,24 +51,25 @@ def contest_file_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "election_id", "contest_id", "kind", "reason", "option_count", "data_lines")
 
 
-def _repaired(a: Archive) -> DataFrame:
+def repaired_files(a: Archive) -> DataFrame:
+    """Every current .csv file with data lines, with its header repaired when one field short."""
     files = a.headers().where("is_csv").select("delivery_id", "path", "folder", "file_name", "header")
     return cf.repair_headers(files, cf.most_common_width(a.lines()))
 
 
 def repaired_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headers one field short of their data lines get an ``id`` first column."""
-    return _repaired(Archive(spark, tables_dir)).select("path", "width", "line_width", "repaired", "new_header")
+    return repaired_files(Archive(spark, tables_dir)).select("path", "width", "line_width", "repaired", "new_header")
 
 
 def key_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ward and precinct columns of each .csv file's repaired header."""
-    return cf.find_key_columns(_repaired(Archive(spark, tables_dir))).select(
+    return cf.find_key_columns(repaired_files(Archive(spark, tables_dir))).select(
         "path", "ward_column", "precinct_column", "status")
 
 
 def _keyed_lines(a: Archive) -> DataFrame:
-    files = (cf.find_key_columns(_repaired(a)).where(F.col("status") == "ok")
+    files = (cf.find_key_columns(repaired_files(a)).where(F.col("status") == "ok")
              .select("delivery_id", "path", "new_header", "ward_column", "precinct_column"))
     return cf.line_keys(a.data_lines(files))
 
@@ -80,7 +81,7 @@ def precinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def legacy_id_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old ID columns that re-keying removes, by file and position."""
-    return (_repaired(Archive(spark, tables_dir))
+    return (repaired_files(Archive(spark, tables_dir))
             .select("path", F.inline(cf.legacy_id_positions(F.col("new_header"))))
             .select("path", F.col("position").cast("int"), "column_name"))
 
