@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from wardline.plans import boundaries, metadata, results, views
+from wardline.plans import boundaries, metadata, results, shapes, views
 from wardline.plans.boundaries_sql import REFERENCE_SQL as BOUNDARY_SQL
 from wardline.plans.results_sql import REFERENCE_SQL as RESULTS_SQL
+from wardline.plans.shapes_sql import REFERENCE_SQL as SHAPES_SQL
 
-REFERENCE_SQL = {**RESULTS_SQL, **BOUNDARY_SQL}
+REFERENCE_SQL = {**RESULTS_SQL, **BOUNDARY_SQL, **SHAPES_SQL}
 
-MODULES = [results, views, metadata, boundaries]
+MODULES = [results, views, metadata, boundaries, shapes]
 
 
 def job(name):

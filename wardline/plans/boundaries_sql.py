@@ -232,3 +232,41 @@ REFERENCE_SQL.update({
     "unmatched_precincts": UNMATCHED_PRECINCTS_SQL,
     "load_precinct_boundaries": LOAD_PRECINCT_BOUNDARIES_SQL,
 })
+
+BOUNDARY_WKT_SQL = JOINED_CTE + """
+SELECT file_path, feature_pos,
+       CASE gtype WHEN 'Polygon' THEN 'POLYGON ' || body WHEN 'MultiPolygon' THEN 'MULTIPOLYGON ' || body END AS wkt
+FROM shapes
+"""
+
+TOP_DUPLICATE_IDS_SQL = BOUNDARY_BASE_CTE + """
+, dup AS (
+    SELECT file_path, raw_id, count(*) AS copies FROM ids WHERE coalesce(raw_id, '') <> ''
+    GROUP BY ALL HAVING count(*) >= 2
+), top AS (
+    SELECT file_path, raw_id,
+           CAST(row_number() OVER (PARTITION BY file_path ORDER BY copies DESC, raw_id ASC) AS INTEGER) AS id_rank
+    FROM dup
+)
+SELECT i.file_path, t.id_rank, i.raw_id, i.feature_pos, f.properties
+FROM ids i JOIN top t ON t.file_path = i.file_path AND t.raw_id = i.raw_id
+JOIN features f ON f.file_path = i.file_path AND f.feature_pos = i.feature_pos
+WHERE t.id_rank <= 5
+"""
+
+ID_SAMPLES_SQL = BOUNDARY_BASE_CTE + """
+, kinds AS (
+    SELECT file_path, feature_pos, raw_id,
+           CASE WHEN is_empty THEN 'empty' WHEN is_zero THEN 'zero' WHEN NOT kept THEN 'extra_duplicate' END AS kind
+    FROM repaired
+)
+SELECT file_path, kind, feature_pos, raw_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path, kind ORDER BY feature_pos) AS n FROM kinds
+    WHERE kind IS NOT NULL) WHERE n <= 5
+"""
+
+REFERENCE_SQL.update({
+    "boundary_wkt": BOUNDARY_WKT_SQL,
+    "top_duplicate_ids": TOP_DUPLICATE_IDS_SQL,
+    "id_samples": ID_SAMPLES_SQL,
+})
