@@ -7,10 +7,11 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows
 from wardline.plans import boundaries, metadata, results, shapes, views
 from wardline.plans.boundaries_sql import REFERENCE_SQL as BOUNDARY_SQL
+from wardline.plans.metadata_sql import REFERENCE_SQL as METADATA_SQL
 from wardline.plans.results_sql import REFERENCE_SQL as RESULTS_SQL
 from wardline.plans.shapes_sql import REFERENCE_SQL as SHAPES_SQL
 
-REFERENCE_SQL = {**RESULTS_SQL, **BOUNDARY_SQL, **SHAPES_SQL}
+REFERENCE_SQL = {**RESULTS_SQL, **BOUNDARY_SQL, **SHAPES_SQL, **METADATA_SQL}
 
 MODULES = [results, views, metadata, boundaries, shapes]
 
