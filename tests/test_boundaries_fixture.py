@@ -64,3 +64,10 @@ def test_load_and_reload(spark, folder):
     assert min(new.values()) == len(stored) + 1
     assert {r.precinct_geometry_id for r in reloaded if r.valid_from_year == 2010} == \
         {r.precinct_geometry_id for r in stored if r.valid_from_year == 2010}
+
+
+def test_always_pad_mode(spark, folder):
+    bd = boundaries.Boundaries(spark, folder, pad_mode="always")
+    ids = {(r.file_path, r.feature_pos): r.precinct_id for r in bd.repaired().collect()}
+    assert [ids[("nopad.geojson", i)] for i in range(3)] == ["01002", "14007", "14008"]
+    assert ids[("repair.geojson", 0)] == "01002"

@@ -91,3 +91,13 @@ def test_parse_wkt(spark, wkt, kind, rings, points):
     assert row.kind == kind
     if kind:
         assert (row.rings, row.points) == (rings, points)
+
+
+def test_legacy_id_rules(spark):
+    from wardline.operators.contest_files import legacy_id_positions
+    header = ["id", "ID", "row_id", "precinct_id", "David Lee", "Idris", "old_id"]
+    df = spark.createDataFrame([(header,)], "h array<string>")
+    word = [o.column_name for o in df.select(legacy_id_positions(F.col("h")).alias("x")).first().x]
+    loose = [o.column_name for o in df.select(legacy_id_positions(F.col("h"), "substring").alias("x")).first().x]
+    assert word == ["id", "ID", "row_id", "old_id"]
+    assert loose == ["id", "ID", "row_id", "David Lee", "Idris", "old_id"]

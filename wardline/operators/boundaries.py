@@ -61,16 +61,23 @@ def raw_ids(features: DataFrame, fields: DataFrame) -> DataFrame:
             .withColumn("raw_id", raw))
 
 
-def pad_decisions(ids: DataFrame) -> DataFrame:
-    """Per file: whether every ID is ASCII digits, the modal ID length and whether to pad."""
+def pad_decisions(ids: DataFrame, mode: str = "modal") -> DataFrame:
+    """Per file: whether every ID is ASCII digits, the modal ID length and whether to pad.
+
+    ``mode='modal'`` pads only when all IDs are digits and the most common
+    length is 4 (ties to the shorter); ``mode='always'`` pads every file
+    whose IDs are all digits.
+    """
+    if mode not in ("modal", "always"):
+        raise ValueError(f"unknown padding mode {mode!r}")
     per_length = (ids.groupBy("file_path", F.length("raw_id").alias("len"))
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.bool_and(is_ascii_digits(F.col("raw_id"))).alias("digits")))
     decisions = per_length.groupBy("file_path").agg(
         F.bool_and(F.col("digits")).alias("all_digits"),
         F.max_by("len", F.when(F.col("len").isNotNull(), F.struct(F.col("n"), -F.col("len")))).alias("modal_length"))
-    return decisions.select("file_path", "all_digits", F.col("modal_length").cast("int"),
-                            (F.col("all_digits") & (F.col("modal_length") == 4)).alias("padded"))
+    padded = F.col("all_digits") & (F.col("modal_length") == 4) if mode == "modal" else F.col("all_digits")
+    return decisions.select("file_path", "all_digits", F.col("modal_length").cast("int"), padded.alias("padded"))
 
 
 def repair_ids(ids: DataFrame, decisions: DataFrame) -> DataFrame:

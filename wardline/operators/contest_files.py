@@ -207,10 +207,18 @@ def line_keys(lines_with_header: DataFrame, header_col: str = "new_header") -> D
 # A legacy ID column: "id" in any case as a whole word or as a part between
 # underscores or other separators, such as id, ID, row_id or old_id.
 LEGACY_ID_PATTERN = r"(?i)(^|[^a-z0-9])id([^a-z0-9]|$)"
+# The looser rule: any name containing "id" in any case (which also drops a
+# candidate called David).
+LEGACY_ID_SUBSTRING_PATTERN = r"(?i)id"
 
 
-def legacy_id_positions(header: Column) -> Column:
-    """Positions and names of old ID columns that re-keying removes."""
+def legacy_id_positions(header: Column, match: str = "word") -> Column:
+    """Positions and names of old ID columns that re-keying removes.
+
+    ``match='word'`` removes names with "id" as a whole word or an
+    underscore-separated part; ``match='substring'`` removes every name
+    containing "id". ``precinct_id`` always stays.
+    """
+    pattern = {"word": LEGACY_ID_PATTERN, "substring": LEGACY_ID_SUBSTRING_PATTERN}[match]
     indexed = F.transform(header, lambda h, i: F.struct(i.alias("position"), h.alias("column_name")))
-    return F.filter(indexed, lambda o: (o["column_name"] != "precinct_id")
-                    & o["column_name"].rlike(LEGACY_ID_PATTERN))
+    return F.filter(indexed, lambda o: (o["column_name"] != "precinct_id") & o["column_name"].rlike(pattern))

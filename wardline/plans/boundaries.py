@@ -28,9 +28,11 @@ GEOMETRY_SCHEMA = ("precinct_geometry_id bigint, precinct_id string, valid_to_ye
 class Boundaries:
     """The boundary tables of one archive folder and the plans derived from them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, pad_mode: str = "modal"):
+        """``pad_mode`` is ``'modal'`` (pad when the commonest length is 4) or ``'always'``."""
         self.spark = spark
         self.tables_dir = tables_dir
+        self.pad_mode = pad_mode
 
     def features(self) -> DataFrame:
         """Boundary features with properties parsed; copies of a feature count once."""
@@ -52,11 +54,11 @@ class Boundaries:
         return b.raw_ids(self.features(), self.id_fields())
 
     def decisions(self) -> DataFrame:
-        return b.pad_decisions(self.ids())
+        return b.pad_decisions(self.ids(), self.pad_mode)
 
     def repaired(self) -> DataFrame:
         ids = self.ids()
-        return b.repair_ids(ids, b.pad_decisions(ids))
+        return b.repair_ids(ids, b.pad_decisions(ids, self.pad_mode))
 
     def stored_rows(self, vintage_from: int | None = None) -> DataFrame:
         """Rows to store for the vintage files, without IDs (optionally one vintage only)."""
