@@ -74,8 +74,8 @@ def file_catalog(lines: DataFrame) -> DataFrame:
     """``file_headers`` plus the current line counts of each path."""
     return (file_headers(lines)
             .join(line_counts(lines), "delivery_id", "left")
-            .withColumn("line_count", F.coalesce("line_count", F.lit(0)).cast("bigint"))
-            .withColumn("data_lines", F.coalesce("data_lines", F.lit(0)).cast("bigint")))
+            .withColumns({"line_count": F.coalesce("line_count", F.lit(0)).cast("bigint"),
+                          "data_lines": F.coalesce("data_lines", F.lit(0)).cast("bigint")}))
 
 
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -121,9 +121,8 @@ def classify(files: DataFrame) -> DataFrame:
               .when(option_count == 0, F.lit("no options")))
     is_turnout = (F.array_contains(header, "registered") & F.array_contains(header, "turnout"))
     kind = F.when(reason.isNotNull(), F.lit(REJECTED)).when(is_turnout, F.lit(TURNOUT)).otherwise(F.lit(RESULTS))
-    return (files.withColumn("option_count", option_count.cast("int"))
-            .withColumn("reason", reason.cast("string"))
-            .withColumn("kind", kind))
+    return files.withColumns({"option_count": option_count.cast("int"), "reason": reason.cast("string"),
+                              "kind": kind})
 
 
 def classify_header_only(files: DataFrame) -> DataFrame:
@@ -154,11 +153,11 @@ def repair_headers(files: DataFrame, widths: DataFrame) -> DataFrame:
     width = F.size(F.coalesce(F.col("header"), F.array().cast("array<string>")))
     repaired = F.col("line_width") == width + 1
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    return (files.join(widths, "delivery_id")
-            .withColumn("width", width.cast("int"))
-            .withColumn("line_width", F.col("line_width").cast("int"))
-            .withColumn("repaired", repaired)
-            .withColumn("new_header", F.when(repaired, F.array_prepend(header, "id")).otherwise(header)))
+    return files.join(widths, "delivery_id").withColumns({
+        "width": width.cast("int"),
+        "line_width": F.col("line_width").cast("int"),
+        "repaired": repaired,
+        "new_header": F.when(repaired, F.array_prepend(header, "id")).otherwise(header)})
 
 
 def _first_match(header: Column, predicate) -> Column:
@@ -182,10 +181,8 @@ def key_column_names(header: Column) -> tuple[Column, Column]:
 def find_key_columns(files: DataFrame, header_col: str = "new_header") -> DataFrame:
     """Add ``ward_column``, ``precinct_column`` and ``status`` ('ok' or 'missing key columns')."""
     ward, precinct = key_column_names(F.col(header_col))
-    return (files.withColumn("ward_column", ward)
-            .withColumn("precinct_column", precinct)
-            .withColumn("status", F.when(F.col("ward_column").isNotNull() & F.col("precinct_column").isNotNull(),
-                                         F.lit("ok")).otherwise(F.lit("missing key columns"))))
+    status = F.when(ward.isNotNull() & precinct.isNotNull(), F.lit("ok")).otherwise(F.lit("missing key columns"))
+    return files.withColumns({"ward_column": ward, "precinct_column": precinct, "status": status})
 
 
 def cell_of(header: Column, cells: Column, name: Column) -> Column:
@@ -199,9 +196,8 @@ def line_keys(lines_with_header: DataFrame, header_col: str = "new_header") -> D
     ward = F.when(F.col("ward_column").isNotNull(), cell_of(header, F.col("cells"), F.col("ward_column")))
     precinct = F.when(F.col("precinct_column").isNotNull(),
                       cell_of(header, F.col("cells"), F.col("precinct_column")))
-    return (lines_with_header.withColumn("ward", ward)
-            .withColumn("precinct", precinct)
-            .withColumn("precinct_id", precinct_key(F.col("ward"), F.col("precinct"))))
+    return lines_with_header.withColumns({"ward": ward, "precinct": precinct,
+                                          "precinct_id": precinct_key(ward, precinct)})
 
 
 # A legacy ID column: "id" in any case as a whole word or as a part between

@@ -51,11 +51,10 @@ def with_option_specs(files: DataFrame) -> DataFrame:
              .when(F.col("kind") == TURNOUT, turnout_specs(header))
              .otherwise(F.array()).cast(SPEC_TYPE))
     total_idx = F.when(F.col("kind") == RESULTS, _index_of(header, "total")).otherwise(F.lit(-1))
-    return (files.withColumn("specs", specs)
-            .withColumn("total_idx", total_idx)
-            .withColumn("precinct_id_idx", _index_of(header, "precinct_id"))
-            .withColumn("ward_idx", _index_of(header, "ward"))
-            .withColumn("precinct_idx", _index_of(header, "precinct")))
+    return files.withColumns({"specs": specs, "total_idx": total_idx,
+                              "precinct_id_idx": _index_of(header, "precinct_id"),
+                              "ward_idx": _index_of(header, "ward"),
+                              "precinct_idx": _index_of(header, "precinct")})
 
 
 def unpivot_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

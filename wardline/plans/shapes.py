@@ -56,14 +56,14 @@ def wkt_structure(df: DataFrame, wkt_col: str = "geometry") -> DataFrame:
     xs = F.transform(points, lambda p: p[0])
     ys = F.transform(points, lambda p: p[1])
     missing = text.isNull() | (F.trim(text) == "")
-    return (df.withColumn("kind", parsed["kind"]).withColumn("polygons", parsed["polygons"])
-            .withColumn("geometry_type", F.when(missing, F.lit(None).cast("string"))
-                        .when(F.col("kind").isNotNull(), F.col("kind")).otherwise(F.lit("unsupported")))
-            .withColumn("polygon_count", F.size("polygons").cast("int"))
-            .withColumn("ring_count", F.size(F.flatten("polygons")).cast("int"))
-            .withColumn("point_count", F.size(points).cast("int"))
-            .withColumn("min_x", F.array_min(xs)).withColumn("min_y", F.array_min(ys))
-            .withColumn("max_x", F.array_max(xs)).withColumn("max_y", F.array_max(ys)))
+    parsed_df = df.withColumns({"kind": parsed["kind"], "polygons": parsed["polygons"]})
+    return parsed_df.withColumns({
+        "geometry_type": F.when(missing, F.lit(None).cast("string"))
+        .when(F.col("kind").isNotNull(), F.col("kind")).otherwise(F.lit("unsupported")),
+        "polygon_count": F.size("polygons").cast("int"),
+        "ring_count": F.size(F.flatten("polygons")).cast("int"),
+        "point_count": F.size(points).cast("int"),
+        "min_x": F.array_min(xs), "min_y": F.array_min(ys), "max_x": F.array_max(xs), "max_y": F.array_max(ys)})
 
 
 def parse_wkt_geometries(spark: SparkSession, tables_dir: str) -> DataFrame:
