@@ -142,6 +142,27 @@ def contest_leaders(totals: DataFrame) -> DataFrame:
                     F.col("votes").alias("leader_votes"), margin.alias("margin"), tied.alias("tied")))
 
 
+def ward_margins(ward_totals: DataFrame) -> DataFrame:
+    """The leading option per contest and ward, with its margin and share of the ward's option votes.
+
+    ``ward_totals`` is ``ward_results``. Ties go to the smaller option name
+    and set ``tied``; the margin is NULL with one option.
+    """
+    keys = ["election_id", "contest_id", "ward_number"]
+    w = Window.partitionBy(*keys).orderBy(F.col("votes").desc_nulls_last(), F.col("option_name").asc())
+    in_ward = Window.partitionBy(*keys)
+    ranked = (ward_totals.withColumns({"rank": F.row_number().over(w), "next_votes": F.lead("votes").over(w),
+                                       "options": F.count(F.lit(1)).over(in_ward),
+                                       "ward_votes": F.sum("votes").over(in_ward)}))
+    tied = (F.col("options") > 1) & F.col("votes").eqNullSafe(F.col("next_votes"))
+    margin = F.when(F.col("options") == 1, F.lit(None).cast("bigint")).otherwise(
+        F.col("votes") - F.coalesce(F.col("next_votes"), F.lit(0)))
+    share = F.when(F.col("ward_votes") != 0, 100.0 * F.col("votes") / F.col("ward_votes"))
+    return (ranked.where(F.col("rank") == 1)
+            .select(*keys, F.col("option_name").alias("leader"), F.col("votes").alias("leader_votes"),
+                    margin.alias("margin"), share.alias("leader_share"), tied.alias("tied"), "precincts"))
+
+
 def ward_results(rows: DataFrame) -> DataFrame:
     """Votes per election, contest, ward and option, with ward totals counted once per line."""
     return (rows.where(F.col("kind") == RESULTS)

@@ -494,6 +494,25 @@ FROM elections e LEFT JOIN boundary_vintages v
   ON v.valid_from_year <= e.year AND (v.valid_to_year IS NULL OR e.year <= v.valid_to_year)
 """
 
+WARD_CONTEST_MARGINS_SQL = WARD_RESULTS_SQL.replace("""SELECT election_id, contest_id, """, """, wards AS (
+SELECT election_id, contest_id, """, 1).rstrip() + """)
+, ranked AS (
+    SELECT *, row_number() OVER w AS rnk, lead(votes) OVER w AS next_votes,
+           count(*) OVER (PARTITION BY election_id, contest_id, ward_number) AS n_options,
+           sum(votes) OVER (PARTITION BY election_id, contest_id, ward_number) AS ward_votes
+    FROM wards
+    WINDOW w AS (PARTITION BY election_id, contest_id, ward_number ORDER BY votes DESC NULLS LAST, option_name))
+SELECT election_id, contest_id, ward_number, option_name AS leader, votes AS leader_votes,
+       CASE WHEN n_options = 1 THEN NULL ELSE votes - coalesce(next_votes, 0) END AS margin,
+       CASE WHEN ward_votes <> 0 THEN 100.0 * votes / ward_votes END AS leader_share,
+       n_options > 1 AND votes IS NOT DISTINCT FROM next_votes AS tied, precincts
+FROM ranked WHERE rnk = 1
+"""
+
+REJECTED_CONTEST_FILES_SQL = RESULTS_BASE_CTE + """
+SELECT path, election_id, contest_id, reason FROM kinds WHERE kind = 'rejected'
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "current_file_versions": CURRENT_FILE_VERSIONS_SQL,
@@ -536,4 +555,6 @@ REFERENCE_SQL = {
     "metadata_profile": METADATA_PROFILE_SQL,
     "parsed_election_labels": PARSED_ELECTION_LABELS_SQL,
     "election_vintages": ELECTION_VINTAGES_SQL,
+    "ward_contest_margins": WARD_CONTEST_MARGINS_SQL,
+    "rejected_contest_files": REJECTED_CONTEST_FILES_SQL,
 }

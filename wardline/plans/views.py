@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.text import digits_to_int, is_ascii_digits
 from wardline.operators import contest_files as cf
 from wardline.operators import views as v
 from wardline.plans.archive import Archive
@@ -76,6 +77,11 @@ def contest_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.contest_leaders(v.contest_totals(Archive(spark, tables_dir).result_rows()))
 
 
+def ward_contest_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading option and margin per contest and ward, to map where a contest was close."""
+    return v.ward_margins(v.ward_results(Archive(spark, tables_dir).result_rows()))
+
+
 def ward_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes per election, contest, ward and option."""
     return v.ward_results(Archive(spark, tables_dir).result_rows())
@@ -120,14 +126,14 @@ def header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per election folder: files found, loaded, rejected and skipped, rows and overflow cells."""
     a = Archive(spark, tables_dir)
-    catalog = a.catalog().where(cf.is_ascii_digits(F.col("folder")))
+    catalog = a.catalog().where(is_ascii_digits(F.col("folder")))
     classes = cf.classify(catalog)
     files = (classes.groupBy("folder")
              .agg(F.count_if("is_csv").alias("found"),
                   F.count_if(F.col("found") & F.col("kind").isin(cf.RESULTS, cf.TURNOUT)).alias("succeeded"),
                   F.count_if(F.col("found") & (F.col("kind") == cf.REJECTED)).alias("failed"),
                   F.count_if(F.col("is_csv") & ~F.col("found")).alias("skipped"))
-             .withColumn("election_id", cf.digits_to_int(F.col("folder"))))
+             .withColumn("election_id", digits_to_int(F.col("folder"))))
     rows = a.result_rows()
     overflow = (F.when((F.col("kind") == cf.RESULTS) & F.col("option_votes").isNull(), 1).otherwise(0)
                 + F.when((F.col("kind") == cf.RESULTS) & (F.col("option_position") == 0)
