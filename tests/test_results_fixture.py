@@ -89,3 +89,6 @@ def test_upsert_replaces_redelivered_file(spark, tmp_path):
     assert min(r.result_id for r in merged if r.contest_id == 5 and r.election_id == 1) > 9
     assert {r.path for r in report.replaced_files.collect()} == {"1/5.csv"}
     assert {r.path for r in report.added_files.collect()} == {"2/6.csv"}
+    changes = {r.path: (r.change, r.rows_removed, r.rows_added) for r in report.file_changes.collect()}
+    assert changes["2/6.csv"] == ("added", 0, 1)
+    assert changes["1/5.csv"][0] == "replaced" and changes["1/5.csv"][1] > 0 and changes["1/5.csv"][2] == 2

@@ -29,11 +29,17 @@ from wardline.sources.deliveries import latest_deliveries
 
 @dataclass
 class MergeReport:
-    """Files whose rows were replaced and files added by one merge."""
+    """Files whose rows were replaced and files added by one merge.
+
+    ``file_changes`` has one row per file with rows before or after the
+    merge: ``path``, ``change`` (replaced or added), ``rows_removed`` and
+    ``rows_added``.
+    """
 
     replaced_files: DataFrame
     added_files: DataFrame
     rewritten_years: list
+    file_changes: DataFrame
 
 
 def affected_files(all_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -63,11 +69,14 @@ def replace_file_rows(spark: SparkSession, table_path: str, affected: DataFrame,
     new_rows = read_results(spark, staged_new, lineage=True)
 
     # The report is staged now: the stored files it is computed from are replaced below.
-    before = old_rows.select("path").distinct()
-    after = new_rows.select("path").distinct()
+    before = old_rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_removed"))
+    after = new_rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_added"))
     report_path = scratch_path(spark, "merge-report")
-    (before.select("path", F.lit("replaced").alias("change"))
-     .unionByName(after.join(before, "path", "left_anti").select("path", F.lit("added").alias("change")))
+    (before.join(after, "path", "full_outer")
+     .select("path",
+             F.when(F.col("rows_removed").isNotNull(), F.lit("replaced")).otherwise(F.lit("added")).alias("change"),
+             F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"),
+             F.coalesce("rows_added", F.lit(0)).alias("rows_added"))
      .write.parquet(report_path))
     report = spark.read.parquet(report_path)
 
@@ -89,7 +98,8 @@ def replace_file_rows(spark: SparkSession, table_path: str, affected: DataFrame,
         sinks.write_partitioned(staged_rows, table_path, "year", dynamic=True)
     return MergeReport(replaced_files=report.where(F.col("change") == "replaced").select("path"),
                        added_files=report.where(F.col("change") == "added").select("path"),
-                       rewritten_years=sorted(years, key=lambda y: (y is None, y)))
+                       rewritten_years=sorted(years, key=lambda y: (y is None, y)),
+                       file_changes=report)
 
 
 def merge_lines(spark: SparkSession, tables_dir: str, table_path: str, all_lines: DataFrame,
