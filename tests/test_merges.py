@@ -1,10 +1,15 @@
-"""Merging re-deliveries into a stored table ends with the rows of a full load."""
+"""Merging re-deliveries into a stored table, in a batch or by the stream, ends with the rows of a full load."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from tests import fixtures
 from wardline.plans import results, upsert
+from wardline.sources import tables as t
+from wardline.streaming.ingest import LINE_COLUMNS, ResultsIngest, lines_stream
 
 
 def test_upsert_equals_full_load_on_odd_folder(spark, odd, tmp_path):
@@ -17,3 +22,34 @@ def test_upsert_equals_full_load_on_odd_folder(spark, odd, tmp_path):
     body_merged, body_full = merged.drop("result_id"), full.drop("result_id")
     assert body_merged.exceptAll(body_full).count() == 0 and body_full.exceptAll(body_merged).count() == 0
     assert report.replaced_files.count() + report.added_files.count() > 0
+
+
+def test_stream_ingest_equals_full_load(spark, tmp_path):
+    later = dt.datetime(2019, 1, 1)
+    # A corrected delivery of 1/5.csv and a new file, both made up for the test.
+    extra = (fixtures.delivery("1/5.csv", 100, later, "ward,precinct,total,Yes,Yes Percent,No,No Percent,precinct_id\n"
+                                                      "1,2,40,30,75.0,10,25.0,01002")
+             + fixtures.delivery("2/6.csv", 101, later, "ward,precinct,total,A,A Percent,precinct_id\n"
+                                                        "3,4,7,7,100.0,03004"))
+    folder = fixtures.results_archive(extra)
+    lines = t.read_table(spark, folder, t.CONTEST_LINES).select(*LINE_COLUMNS)
+    cutoff = F.lit("2018-12-01 00:00:00").cast("timestamp_ntz")
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    ingest = ResultsIngest(spark, folder, str(tmp_path / "ingest"), buckets=4)
+    # Two deliveries of landing files, with a stop and restart of the stream between them.
+    for part in (lines.where(F.col("received_at") < cutoff), lines.where(F.col("received_at") >= cutoff)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        query = ingest.start(lines_stream(spark, landing), checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    streamed = ingest.results()
+    full = results.load_election_results(spark, folder)
+    assert streamed.select("result_id").distinct().count() == streamed.count()
+    body_streamed, body_full = streamed.drop("result_id"), full.drop("result_id")
+    assert body_streamed.exceptAll(body_full).count() == 0 and body_full.exceptAll(body_streamed).count() == 0
+    log = ingest.batches().orderBy("batch_id").collect()
+    assert len(log) == 2
+    assert sum(r.lines_received for r in log) == lines.count()
+    assert sum(r.rows_added - r.rows_removed for r in log) == full.count()
+    assert (log[1].files_replaced, log[1].files_added) == (1, 1)
