@@ -14,7 +14,7 @@ least 0.8. Texts with one set are one node of the graph. The join has four steps
    shingle the most typical ones are compared with the rest first, then eight
    times as many, and so on until all are; pairs that are connected by then
    need no check. So a large group of near copies doesn't cost all its pairs.
-4. Connected components of the verified links.
+4. After each round the links' connected components are found; the last are the result.
 
 Shingles are 64-bit hashes, and so are the names of the nodes.
 """
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
 from wardline.llm.locators import row_locator, wrapped
+from wardline.llm.staging import stored
 from wardline.llm.word_hashes import chunks, hashed_ngrams, hashed_words, mixed, text_buffers
 from wardline.session import scratch_path
 from wardline.sources.tables import table_path
@@ -153,31 +154,23 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = list(shingle_sets(batch["text"]))
         yield pa.RecordBatch.from_arrays(
             [pa.array([node_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-             pa.array([s[: np.searchsorted(s, np.uint64(SCREENED))].astype(INT64) for s in sets], pa.list_(pa.int64())),
-             pa.array([s[np.searchsorted(s, np.uint64(SCREENED)) :][: len(s) // 4 + 1].astype(INT64) for s in sets],
-                      pa.list_(pa.int64())),
-             pa.array([len(s) for s in sets], pa.int64())], ["node", "shingles", "counted", "others", "size"])
+             pa.array([s.astype(INT64) for s in sets], pa.list_(pa.int64()))], ["node", "packed", "shingles"])
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
     """Shared shingles in each set's prefix: shingle, node, size, place, typical.
 
-    Counted shingles come first, rare ones before frequent ones; the others
-    follow by hash. ``typical`` is the mean frequency of a set's counted shingles.
+    A set's shingles are ordered rare ones first. ``typical`` is the mean
+    frequency of its shingles.
     """
-    counted = sets.select("node", "size", F.explode("counted").alias("shingle"))
-    frequency = counted.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    order = W.partitionBy("node").orderBy("frequency", "shingle")
-    length = F.col("size") - needed(F.col("size")) + 1
-    ranked = (counted.join(frequency, "shingle")
-              .withColumns({"place": F.row_number().over(order), "typical": F.avg("frequency").over(W.partitionBy("node"))})
-              .filter(F.col("place") <= length).filter("frequency > 1")
-              .select("shingle", "node", "size", "place", "typical"))
-    # Few sets have so few counted shingles that their prefix goes on.
-    rest = (sets.withColumn("length", length - F.size("counted")).filter("length > 0")
-            .select("node", "size", F.size("counted").alias("before"), F.posexplode(F.slice("others", F.lit(1), F.col("length").cast("int"))).alias("at", "shingle"))
-            .select("shingle", "node", "size", (F.col("before") + F.col("at") + 1).alias("place"), F.lit(0.0).alias("typical")))
-    return ranked.union(rest)
+    uses = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    frequency = uses.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    whole = W.partitionBy("node")
+    return (uses.join(frequency, "shingle")
+            .withColumns({"place": F.row_number().over(whole.orderBy("frequency", "shingle")),
+                          "typical": F.avg("frequency").over(whole)})
+            .filter(F.col("place") <= F.col("size") - needed(F.col("size")) + 1).filter("frequency > 1")
+            .select("shingle", "node", "size", "place", "typical"))
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -194,17 +187,17 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [similar(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64))
-                for x, y in zip(batch["a_shingles"], batch["b_shingles"])]
+                for x, y in zip(batch["a_packed"], batch["b_packed"])]
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
 
-def links(sets: DataFrame) -> DataFrame:
-    """Links a, b between similar sets, enough to connect all that any links connect."""
-    lists = prefixes(sets).withColumn(
-        "rank", F.row_number().over(W.partitionBy("shingle").orderBy(F.desc("typical"), "node"))).checkpoint()
+def linked_sets(sets: DataFrame) -> DataFrame:
+    """Node and component of the sets that share a prefix shingle with another."""
+    lists = stored(prefixes(sets).withColumn(
+        "rank", F.row_number().over(W.partitionBy("shingle").orderBy(F.desc("typical"), "node"))))
     longest = lists.agg(F.max("rank")).head()[0] or 0
-    shingles = sets.select("node", "shingles")
-    labels = lists.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    packed = sets.select("node", "packed")
+    labels = stored(lists.select("node").distinct().select("node", F.col("node").alias("label")))
     tried = None
     done, pivots = 0, 1
     while done < longest - 1 or tried is None:
@@ -220,16 +213,14 @@ def links(sets: DataFrame) -> DataFrame:
                       .alias("spare")).filter("spare >= 0").select("a", "b"))
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        checked = (pairs.join(shingles.toDF("a", "a_shingles"), "a").join(shingles.toDF("b", "b_shingles"), "b")
-                   .mapInArrow(verified, "a long, b long, linked boolean").checkpoint())
+        checked = stored(pairs.join(packed.toDF("a", "a_packed"), "a").join(packed.toDF("b", "b_packed"), "b")
+                         .mapInArrow(verified, "a long, b long, linked boolean"))
         tried = checked if tried is None else tried.union(checked)
-        found = tried.filter("linked")
-        near = (found.select("a", "b").union(found.select("b", "a")).toDF("node", "other")
-                .join(labels.toDF("other", "near"), "other").groupBy("node").agg(F.min("near").alias("near")))
-        labels = (labels.join(near, "node", "left")
-                  .select("node", F.least("label", "near").alias("label")).checkpoint())
+        components = connected_components(tried.filter("linked"))
+        labels = stored(labels.select("node").join(components, "node", "left")
+                        .select("node", F.coalesce("component", "node").alias("label")))
         done, pivots = pivots, pivots * MORE_PIVOTS
-    return tried.filter("linked").select("a", "b")
+    return labels.withColumnRenamed("label", "component")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -250,9 +241,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.min(F.struct("file", "row")).alias("at"))
     chosen = screened_nodes(source, nodes).select("at.file", "at.row")
     (source.join(chosen, ["file", "row"], "left_semi").select("text")
-     .mapInArrow(full_sets, "node long, shingles binary, counted array<long>, others array<long>, size long")
+     .mapInArrow(full_sets, "node long, packed binary, shingles array<long>")
      .write.parquet(f"{folder}/sets"))
-    components = connected_components(links(spark.read.parquet(f"{folder}/sets")))
+    components = linked_sets(spark.read.parquet(f"{folder}/sets"))
     return rows.join(components, "node", "left").select(
         "doc_id", F.struct("file", "row").alias("locator"), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"))
@@ -260,7 +251,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay: the smallest doc_id of each component, all columns unchanged."""
-    found = near_duplicates(spark, docs).checkpoint()
+    found = stored(near_duplicates(spark, docs))
     first = (found.filter("component is not null").groupBy("component")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "locator")).alias("first")).select("first.locator"))
     staying = first.union(found.filter("component is null").select("locator"))
@@ -270,7 +261,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document its set size and the smallest doc_id that links lead to."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    found = near_duplicates(spark, docs).checkpoint()
+    found = stored(near_duplicates(spark, docs))
     first = found.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
     return found.join(first, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
