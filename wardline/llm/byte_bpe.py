@@ -31,9 +31,11 @@ from wardline.llm.word_hashes import chunks
 from wardline.sources.tables import table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_RANK = np.int64(1 << 40)
-TEXT_BYTES = 1 << 25
-KNOWN_WORDS = 400_000
+NO_RANK = np.int32(1 << 30)
+PLACE = np.int32
+TEXT_BYTES = 10 << 20
+KNOWN_WORDS = 300_000
+WORDS_AT_ONCE = 200_000
 
 
 class RankQueue:
@@ -69,7 +71,7 @@ class Vocabulary:
 
     def __init__(self, rank_file: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = {}
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
@@ -77,7 +79,7 @@ class Vocabulary:
                 if left is not None and right is not None:
                     self.pairs[left << 32 | right] = rank
         self.pair_keys = np.array(sorted(self.pairs), np.int64)
-        self.pair_ranks = np.array([self.pairs[k] for k in self.pair_keys.tolist()], np.int64)
+        self.pair_ranks = np.array([self.pairs[k] for k in self.pair_keys.tolist()], np.int32)
         tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             tokens[rank] = token
@@ -87,7 +89,7 @@ class Vocabulary:
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's joint token, ``NO_RANK`` where there is none."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_RANK)
 
@@ -136,14 +138,14 @@ class Vocabulary:
         sizes = np.array([len(p) for p in pieces], np.int64)
         starts = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        owner = np.repeat(np.arange(len(pieces)), sizes)
+        owner = np.repeat(np.arange(len(pieces), dtype=PLACE), sizes)
         size = len(ids)
-        after = np.arange(1, size + 1)
-        before = np.arange(-1, size - 1)
+        after = np.arange(1, size + 1, dtype=PLACE)
+        before = np.arange(-1, size - 1, dtype=PLACE)
         after[starts[1:] - 1] = size
         before[starts[:-1]] = -1
         ranks = np.full(size + 1, NO_RANK)
-        joined = np.flatnonzero(after < size)
+        joined = np.flatnonzero(after < size).astype(PLACE)
         ranks[joined] = self.merged(ids[joined], ids[joined + 1])
         queue = RankQueue()
 
@@ -191,7 +193,7 @@ class Vocabulary:
         if alone:
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for word in alone:
-                parts[word] = np.array(self.encode_long(pieces[word]), np.int64)
+                parts[word] = np.array(self.encode_long(pieces[word]), np.int32)
             ids, counts = np.concatenate(parts), np.array([len(p) for p in parts])
         return ids, np.concatenate(([0], np.cumsum(counts)))
 
@@ -204,7 +206,7 @@ class Vocabulary:
         codes = defaultdict(count().__next__)
         uses = np.fromiter((codes[piece] for part in found for piece in part), np.int64)
         pieces = [piece.encode() for piece in codes]
-        ids = np.array([self.ranks.get(piece, -1) for piece in pieces], np.int64)
+        ids = np.array([self.ranks.get(piece, -1) for piece in pieces], np.int32)
         missing = np.flatnonzero(ids < 0)
         starts, sizes = np.arange(len(pieces)), np.ones(len(pieces), np.int64)
         if len(missing):
@@ -230,16 +232,17 @@ class Vocabulary:
         uses = []
         for text in texts:
             first, *rest = text.split(" ")
-            uses.append(np.fromiter(chain((code((first,)),), map(code, rest)), np.int64, len(rest) + 1))
+            uses.append(np.fromiter(chain((code((first,)),), map(code, rest)), np.int32, len(rest) + 1))
         fresh = [word[0] if isinstance(word, tuple) else " " + word
                  for word in islice(self.codes, len(self.sizes), None)]
-        if fresh:
-            ids, starts = self.encode_words(fresh)
+        for start in range(0, len(fresh), WORDS_AT_ONCE):
+            words = fresh[start : start + WORDS_AT_ONCE]
+            ids, starts = self.encode_words(words)
             self.starts = np.concatenate((self.starts, starts[:-1] + len(self.ids)))
             self.sizes = np.concatenate((self.sizes, np.diff(starts)))
             self.ids = np.concatenate((self.ids, ids))
-            self.opens = np.concatenate((self.opens, [word[:1] == " " and not word[1:2].strip() for word in fresh]))
-            self.closes = np.concatenate((self.closes, [word[-1:].isspace() for word in fresh]))
+            self.opens = np.concatenate((self.opens, [word[:1] == " " and not word[1:2].strip() for word in words]))
+            self.closes = np.concatenate((self.closes, [word[-1:].isspace() for word in words]))
         parts = []
         for text, use in zip(texts, uses):
             if (self.opens[use[1:]] & (self.closes[use[:-1]] | (self.sizes[use[1:]] == 1))).any():
@@ -247,12 +250,13 @@ class Vocabulary:
             else:
                 parts.append(gathered(self.ids, self.starts[use], self.sizes[use]))
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        return np.concatenate(parts) if parts else np.zeros(0, np.int64), np.concatenate(([0], np.cumsum(counts)))
+        return np.concatenate(parts) if parts else np.zeros(0, np.int32), np.concatenate(([0], np.cumsum(counts)))
 
     def forget(self) -> None:
         """Start with no known words."""
         self.codes = defaultdict(count().__next__)
-        self.ids = self.starts = self.sizes = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+        self.starts = self.sizes = np.zeros(0, np.int64)
         self.opens = self.closes = np.zeros(0, bool)
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
