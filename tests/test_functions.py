@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.functions import geometry, text
+from wardline.operators import contest_files
 from wardline.operators import metadata as md
 
 
@@ -31,6 +32,10 @@ def test_percent_rule(spark, raw, clean):
     ('1,2,1300,"1,234",94.92%,n/a,01002', ["1", "2", "1300", "1,234", "94.92%", "n/a", "01002"]),
     ('"Ana ""Red"" Q. Ruiz, Jr.",x', ['Ana "Red" Q. Ruiz, Jr.', "x"]),
     (" 12 ,Zoë", [" 12 ", "Zoë"]),
+    (',12,"1,234",5', ["", "12", "1,234", "5"]),
+    (',"x,y",z', ["", "x,y", "z"]),
+    ('a,"b,c', ["a", "b,c"]),
+    ('"' + "long, " * 20_000 + '",z', ["long, " * 20_000, "z"]),
 ])
 def test_csv_fields(spark, line, fields):
     assert one(spark, text.split_csv_line, line) == fields
@@ -101,3 +106,20 @@ def test_legacy_id_rules(spark):
     loose = [o.column_name for o in df.select(legacy_id_positions(F.col("h"), "substring").alias("x")).first().x]
     assert word == ["id", "ID", "row_id", "old_id"]
     assert loose == ["id", "ID", "row_id", "David Lee", "Idris", "old_id"]
+
+
+@pytest.mark.parametrize("cell", ["\t7", "7\u00a0", " 07 "])
+def test_whole_number_ignores_all_white_space(spark, cell):
+    assert one(spark, text.whole_number, cell) == 7
+
+
+def test_long_json_property(spark):
+    value = "x" * 100_000
+    doc = '{"a": "' + value + '", "b": 1.50}'
+    assert one(spark, geometry.json_object_as_text_map, doc) == {"a": value, "b": "1.50"}
+
+
+def test_legacy_id_columns_respect_accented_letters(spark):
+    header = ["id", "row_id", "Idígoras", "Ana Idé", "David", "precinct_id", "old.ID"]
+    found = one(spark, contest_files.legacy_id_positions, header, "x array<string>")
+    assert [column.column_name for column in found] == ["id", "row_id", "old.ID"]

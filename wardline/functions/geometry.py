@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # One member of a flat JSON object: a quoted name, then a quoted string or a
 # bare scalar (number, true, false, null).
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 JSON_MEMBER_PATTERN = rf'({_JSON_STRING})\s*:\s*({_JSON_STRING}|[^,{{}}\[\]\s]+)'
 
 _NUMBER = r"[-+0-9.eE]+"

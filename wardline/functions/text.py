@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field per match: the start of the line or a comma, then either a
-# quoted field (doubled quotes inside, closing quote or end of line) or a run
-# of non-comma characters. Group 1 is the raw field.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*(?:"|$)[^,]*|[^,]*)'
+# One CSV field per match, over the line with a comma put before it: a comma,
+# then either a quoted field (doubled quotes inside, closing quote or end of
+# line) or a run of non-comma characters. Group 1 is the raw field. Quantifiers
+# inside quotes are possessive, so a long field needs no deep recursion.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)[^,]*|[^,]*)'
 
 
 def _unquote(field: Column) -> Column:
     """Remove the quotes of a quoted field and turn doubled quotes into one."""
-    inner = F.regexp_replace(field, r'^"((?:[^"]|"")*)"?', "$1")
+    inner = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
@@ -23,9 +24,9 @@ def split_csv_line(line: Column) -> Column:
     A field that starts with a double quote runs to its closing quote, so
     commas inside it do not split, and two double quotes stand for one.
     Empty fields are empty strings; an empty line is one empty field.
-    A line without quotes takes a plain split on commas.
+    A line without quotes takes a plain split on commas, which gives the same fields.
     """
-    fields = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.transform(fields, _unquote))
 
 
@@ -51,15 +52,20 @@ def digits_to_int(text: Column) -> Column:
     return F.when(is_ascii_digits(text), text.try_cast("int"))
 
 
+def strip_space(text: Column) -> Column:
+    """Remove white space (Unicode rules) at both ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def whole_number(text: Column) -> Column:
     """Trimmed text read as a whole number (``' 7'`` and ``'07'`` are 7), else NULL."""
-    trimmed = F.trim(text)
+    trimmed = strip_space(text)
     return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("int"))
 
 
 def plain_decimal(text: Column) -> Column:
     """Trimmed text read as a plain decimal number, else NULL (``1,204`` and ``N/A`` fail)."""
-    trimmed = F.trim(text)
+    trimmed = strip_space(text)
     return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), trimmed.try_cast("double"))
 
 

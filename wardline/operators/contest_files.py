@@ -202,7 +202,7 @@ def line_keys(lines_with_header: DataFrame, header_col: str = "new_header") -> D
 
 # A legacy ID column: "id" in any case as a whole word or as a part between
 # underscores or other separators, such as id, ID, row_id or old_id.
-LEGACY_ID_PATTERN = r"(?i)(^|[^a-z0-9])id([^a-z0-9]|$)"
+LEGACY_ID_PATTERN = r"(?i)(?<![\p{L}\p{N}])id(?![\p{L}\p{N}])"
 # The looser rule: any name containing "id" in any case (which also drops a
 # candidate called David).
 LEGACY_ID_SUBSTRING_PATTERN = r"(?i)id"

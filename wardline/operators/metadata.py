@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.text import digits_to_int, is_ascii_digits
+from wardline.functions.text import digits_to_int, is_ascii_digits, strip_space
 
 MANUAL = "manual"
 SCRAPED = "scraped"
@@ -111,11 +111,6 @@ HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
 PARTY_SUFFIX_PATTERN = r"- (REP|DEM|LIB)$"
 
 
-def strip_space(text: Column) -> Column:
-    """Remove white space (Unicode rules) at both ends."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-
-
 def decode_entities(text: Column) -> Column:
     for entity, char in HTML_ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import whole_number
 from wardline.operators.contest_files import RESULTS, TURNOUT
-from wardline.operators.metadata import strip_space
+from wardline.functions.text import strip_space
 
 
 def _distinct_precincts() -> Column:
