@@ -78,6 +78,11 @@ def needed(size: Column) -> Column:
     return F.ceil(size * SIMILAR / 100)
 
 
+def least_shared(a: Column, b: Column) -> Column:
+    """Shingles that two sets of these sizes share at least if they are similar."""
+    return F.ceil(SIMILAR * (a + b) / (100 + SIMILAR))
+
+
 def posting_packs(buckets: int):
     """Occurrences of screened shingles, packed by hash bucket.
 
@@ -191,6 +196,38 @@ def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(keep, pa.bool_())], ["a", "b", "linked"])
 
 
+def with_kinds(listed: DataFrame) -> DataFrame:
+    """Add ``kind``: 2 in the component that most of the shingle's list belongs to, plus 1 in the short prefix.
+
+    Two sets of one component need no check, so of each pair at most one set
+    belongs to the list's main component. Of two similar sets, the smaller one
+    holds their first shared shingle in its short prefix, a ninth of the set.
+    """
+    main = (listed.groupBy("shingle", "label").agg(F.count("*").alias("uses")).groupBy("shingle")
+            .agg(F.max_by("label", F.struct("uses", "label")).alias("main")))
+    short = F.col("size") - least_shared(F.col("size"), F.col("size")) + 1
+    return (listed.join(main, "shingle")
+            .withColumn("kind", F.when(F.col("label") == F.col("main"), 2).otherwise(0)
+                        + F.when(F.col("place") <= short, 1).otherwise(0)).drop("main"))
+
+
+def candidate_pairs(front: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pairs of a set in ``front`` and one further down the same list that pass the length and positional filters.
+
+    Only kinds that can make a pair are joined, so sets of one large component
+    are not compared with each other again.
+    """
+    kinds = F.filter(F.array(*map(F.lit, range(4))), lambda kind: ((F.col("kind") < 2) | (kind < 2))
+                     & ((F.col("kind") % 2 == 1) | (kind % 2 == 1)))
+    x, y = front.withColumn("partner", F.explode(kinds)).alias("x"), listed.alias("y")
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) + 1
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.partner") == F.col("y.kind"))
+                   & (F.col("x.rank") < F.col("y.rank")) & (F.col("x.label") != F.col("y.label"))
+                   & (F.least("x.size", "y.size") >= needed(F.greatest("x.size", "y.size")))
+                   & (rest >= least_shared(F.col("x.size"), F.col("y.size"))))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
 def linked_sets(sets: DataFrame) -> DataFrame:
     """Node and component of the sets that share a prefix shingle with another."""
     lists = stored(prefixes(sets).withColumn(
@@ -201,16 +238,9 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     tried = None
     done, pivots = 0, 1
     while done < longest - 1 or tried is None:
-        labelled = lists.join(labels, "node")
-        front = labelled.filter((F.col("rank") > done) & (F.col("rank") <= pivots))
-        x, y = front.alias("x"), labelled.alias("y")
-        enough = F.ceil(SIMILAR * (F.col("x.size") + F.col("y.size")) / (100 + SIMILAR))
-        pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.rank") < F.col("y.rank"))
-                        & (F.col("x.label") != F.col("y.label"))
-                        & (F.least("x.size", "y.size") >= needed(F.greatest("x.size", "y.size"))))
-                 .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-                 .agg(F.max(F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) + 1 - enough)
-                      .alias("spare")).filter("spare >= 0").select("a", "b"))
+        listed = with_kinds(lists.join(labels, "node"))
+        front = listed.filter((F.col("rank") > done) & (F.col("rank") <= pivots))
+        pairs = candidate_pairs(front, listed)
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         checked = stored(pairs.join(packed.toDF("a", "a_packed"), "a").join(packed.toDF("b", "b_packed"), "b")
