@@ -52,3 +52,12 @@ def test_main_text_of_pages(spark):
     frame = spark.createDataFrame(plain + odd, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in html_extraction.main_text(frame).collect()}
     assert found == {**{i: f"Text {i}" for i in range(6)}, 7: "", 8: "", 9: "only <page>"}
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    article = "<div><p>One</p><p>Two</p><p>Three</p></div>"
+    rows = [(i, f"http://h.example/{i}", f"{article}<script>{i}</script>") for i in range(8)]
+    rows += [(i, f"http://h.example/{i}", f"<div><p>Text {i}</p></div>") for i in range(8, 12)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_extraction.main_text(frame).collect()}
+    assert found == {i: "One\nTwo\nThree" if i < 8 else f"Text {i}" for i in range(12)}

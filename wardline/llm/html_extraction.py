@@ -145,35 +145,33 @@ def token(path: str, text: str = "") -> int:
 
 
 def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per host and token: pages seen, and two sums over pages that depend on the token's count on each page."""
+    """Per page: its host, a hash of its words outside page furniture, its tokens, and how often each occurs."""
     for batch in batches:
-        seen: dict[tuple[str, int], list[int]] = {}
+        rows = []
         for host, page in zip(batch.host, batch.html):
             blocks, tags = page_blocks(page)
+            words = [token(block.path, block.text) for block in blocks if not block.furniture]
             uses = Counter({token(path): n for path, n in tags.items() if n})
-            uses.update(token(block.path, block.text) for block in blocks if not block.furniture)
+            uses.update(words)
             uses[PAGE] = 1
-            page_hash = blake2b(page.encode(errors="replace"), digest_size=8).digest()
-            marks: dict[int, int] = {}
-            for name, n in uses.items():
-                if n not in marks:
-                    marks[n] = int.from_bytes(blake2b(page_hash + b"%d" % n, digest_size=8).digest(), "big")
-                found = seen.setdefault((host, name), [0, 0, 0])
-                found[0] += 1
-                found[1] += marks[n] >> 32
-                found[2] += marks[n] & 0xFFFFFFFF
-        yield pd.DataFrame([(*key, *found) for key, found in seen.items()],
-                           columns=["host", "token", "pages", "high", "low"])
+            rows.append((host, token("", repr(words)), list(uses), list(uses.values())))
+        yield pd.DataFrame(rows, columns=["host", "page", "tokens", "uses"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """One row per host that has a template: host, template (its tokens).
 
     Only tokens on most of a host's pages are listed, so a template is no
-    longer than a few pages, however many pages the host has.
+    longer than a few pages, however many pages the host has. Pages with the
+    same words count once, or the copies of an article would make it a template.
     """
-    tokens = (pages.mapInPandas(occurrences, "host string, token long, pages long, high long, low long")
-              .groupBy("host", "token").agg(*(F.sum(c).alias(c) for c in ("pages", "high", "low"))))
+    distinct = (pages.mapInPandas(occurrences, "host string, page long, tokens array<long>, uses array<long>")
+                .groupBy("host", "page").agg(F.min(F.struct("tokens", "uses")).alias("found")))
+    mark = F.xxhash64("page", "use.uses")
+    tokens = (distinct.select("host", "page", F.explode(F.arrays_zip("found.tokens", "found.uses")).alias("use"))
+              .groupBy("host", F.col("use.tokens").alias("token"))
+              .agg(F.count("*").alias("pages"), F.sum(F.shiftright(mark, 32)).alias("high"),
+                   F.sum(mark.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")))
     frequent = tokens.filter(F.col("pages") >= LEAST_PAGES)
     totals = frequent.filter(F.col("token") == PAGE).select("host", F.col("pages").alias("host_pages"))
     common = (frequent.join(totals, "host").filter((F.col("pages") >= COVERAGE * F.col("host_pages"))
