@@ -61,3 +61,13 @@ def test_copies_of_a_page_are_no_template(spark):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in html_extraction.main_text(frame).collect()}
     assert found == {i: "One\nTwo\nThree" if i < 8 else f"Text {i}" for i in range(12)}
+
+
+def test_class_words_do_not_hide_the_main_part():
+    post = "<p>A long enough text of the post itself.</p>"
+    rest = "<div class='sidebar'>Side</div><div class='comments'><p>Reply one, longer than the post that it answers.</div>"
+    for page in (f"<body class='single has-sidebar'><article class='post related'>{post}</article>{rest}",
+                 f"<div id='comments-open'><article>{post}</article>{rest}</div>",
+                 f"<div class='menu'>Home</div><div class='has-sidebar'><div>{post}</div>{rest}</div>",
+                 f"<div class='search-on'>{rest}<main>{post}</main></div>"):
+        assert html_extraction.slot_text(page, set()) == "A long enough text of the post itself."

@@ -19,6 +19,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -52,10 +53,16 @@ FURNITURE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "ad
                    "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social",
                    "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget"}
 MAIN_TAGS = {"article", "main"}
+#: Words of class, id or role say nothing about these, such as "has-sidebar" of a body.
+NEVER_FURNITURE = {"html", "body"} | MAIN_TAGS
+#: An element holds the main part if the text outside it is at most this share of its own.
+OUTSIDE = 0.1
 #: A template class covers at least this share of a host's pages, and at least this many distinct pages.
 COVERAGE = 0.5
 LEAST_PAGES = 5
 LEAST_TOKENS = 3
+#: Stand for an element's place: in no named element, or below page furniture.
+OUT, FURNITURE = -1, -2
 #: Stands for the page itself among its tokens.
 PAGE = 0
 HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -70,13 +77,48 @@ class Block(NamedTuple):
     main: bool
 
 
-def _marked(tag: str, attributes: str) -> tuple[str, bool]:
-    """Name of an element in a path, and whether it is page furniture."""
+class Named:
+    """An element whose class, id or role has a word of page furniture, and what lies in it."""
+
+    def __init__(self, outer: int, follows: bool) -> None:
+        self.outer, self.follows = outer, follows
+        self.main = self.marked = False
+        self.own = self.size = 0
+
+
+def wrappers(named: list[Named], plain: int) -> list[bool]:
+    """Which of the named elements hold the page's main part, so that they aren't furniture.
+
+    ``plain`` is the length of the text outside all of them. Such an element
+    holds a main element, or else an article or most of the text, while next to
+    nothing lies outside it. What follows an article, as comments do, is no wrapper.
+    """
+    for element in named:
+        element.size = element.own
+    for element in reversed(named):
+        if element.outer >= 0:
+            outer = named[element.outer]
+            outer.size += element.size
+            outer.main |= element.main
+            outer.marked |= element.marked
+    total = plain + sum(element.size for element in named if element.outer < 0)
+    kept: list[bool] = []
+    for element in named:
+        whole = (not element.follows and (element.marked or 2 * element.size >= total)
+                 and plain <= OUTSIDE * element.size)
+        kept.append((element.outer < 0 or kept[element.outer]) and (element.main or whole))
+        plain += element.own * kept[-1]
+    return kept
+
+
+@lru_cache(maxsize=1 << 14)
+def _marked(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """Name of an element in a path, whether it is page furniture, and whether its class, id or role says so."""
     values = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)}
     words = re.findall(r"[a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role")).lower())
     hidden = values.get("aria-hidden") == "true" or re.search(r"(?:^|\s)hidden(?:\s|$)", attributes) is not None
     name = ".".join((tag, *values.get("class", "").split()))
-    return name, tag in FURNITURE_TAGS or hidden or not FURNITURE_WORDS.isdisjoint(words)
+    return name, tag in FURNITURE_TAGS or hidden, tag not in NEVER_FURNITURE and not FURNITURE_WORDS.isdisjoint(words)
 
 
 def page_blocks(page: str) -> tuple[list[Block], Counter]:
@@ -85,15 +127,25 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
     Unclosed elements end with the page or their parent. White space inside a
     block is one space; character references are decoded.
     """
-    blocks, tags, parts = [], Counter(), []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    found, tags, parts = [], Counter(), []
+    named: list[Named] = []
+    # Tag, path, the innermost named element (OUT: none, FURNITURE: below furniture), number of the innermost mark.
+    stack: list[tuple[str, str, int, int]] = [("", "", OUT, 0)]
+    marks = last_marked = plain = 0
 
     def flush() -> None:
+        nonlocal last_marked, plain
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             place = next(x for x in reversed(stack) if x[0] not in INLINE)
-            blocks.append(Block(place[1], text, stack[-1][2], stack[-1][3]))
+            _, _, within, mark = stack[-1]
+            found.append((place[1], text, within, mark > 0))
+            if within >= 0:
+                named[within].own += len(text)
+            elif within == OUT:
+                plain += len(text)
+                last_marked = max(last_marked, mark)
 
     last, until = 0, None
     for match in TOKEN.finditer(page):
@@ -123,20 +175,32 @@ def page_blocks(page: str) -> tuple[list[Block], Counter]:
                           or stack[i][0] not in INLINE), 0)
             if depth and stack[depth][0] in ended:
                 del stack[depth:]
-        name, furniture = _marked(tag, match[3] or "")
-        _, path, outer, main = stack[-1]
+        name, furniture, worded = _marked(tag, match[3] or "")
+        _, path, outer, mark = stack[-1]
         path = path if tag in INLINE else f"{path}/{name}"
         tags[path] += tag not in INLINE
         if tag in RAW:
             until = tag
         if tag not in VOID:
-            if furniture and not outer:
+            within = FURNITURE if furniture or tag in RAW else outer
+            if (furniture or worded) and outer != FURNITURE:
                 flush()
-            stack.append((tag, path, outer or furniture or tag in RAW, main or tag in MAIN_TAGS))
+                if within != FURNITURE:
+                    within = len(named)
+                    named.append(Named(outer, last_marked > mark))
+            if tag in MAIN_TAGS:
+                marks += 1
+                mark = marks
+                if within >= 0:
+                    named[within].marked = True
+                    named[within].main |= tag == "main"
+            stack.append((tag, path, within, mark))
     if not until:
         parts.append(page[last:])
     flush()
-    return blocks, tags
+    kept = wrappers(named, plain) if named else []
+    return [Block(path, text, within == FURNITURE or within >= 0 and not kept[within], main)
+            for path, text, within, main in found], tags
 
 
 def token(path: str, text: str = "") -> int:
