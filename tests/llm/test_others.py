@@ -71,3 +71,11 @@ def test_class_words_do_not_hide_the_main_part():
                  f"<div class='menu'>Home</div><div class='has-sidebar'><div>{post}</div>{rest}</div>",
                  f"<div class='search-on'>{rest}<main>{post}</main></div>"):
         assert html_extraction.slot_text(page, set()) == "A long enough text of the post itself."
+
+
+def test_template_decides_on_marked_pages():
+    body = "The text of the page, in a plain element and longer than its teasers."
+    page = f"<div><p>{body}</p></div><article>Teaser one</article><article>Teaser two</article>"
+    assert body in html_extraction.slot_text(page, set())
+    template = {html_extraction.token("/article/p", "Follow us")}
+    assert html_extraction.slot_text("<article><p>News</p><p>Follow us</p></article><p>Up</p>", template) == "News"

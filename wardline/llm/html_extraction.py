@@ -249,14 +249,15 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def slot_text(page: str, template: set[int]) -> str:
     """Text of the page's slots that hold its main part.
 
-    Where the page marks its main part, only blocks inside it count, and words
-    there are never taken for the template's, since copies of an article may
-    fill a host.
+    Slots are the places outside page furniture whose words aren't the
+    template's. If most of their text lies in articles or a main element, only
+    those count; otherwise, as with teasers beside a text, all slots do.
     """
-    blocks = [block for block in page_blocks(page)[0] if not block.furniture]
-    marked = any(block.main for block in blocks)
-    return "\n".join(block.text for block in blocks
-                     if (block.main if marked else token(block.path, block.text) not in template))
+    slots = [block for block in page_blocks(page)[0]
+             if not block.furniture and token(block.path, block.text) not in template]
+    marked = [block for block in slots if block.main]
+    most = 2 * sum(len(block.text) for block in marked) >= sum(len(block.text) for block in slots)
+    return "\n".join(block.text for block in (marked if most else slots))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
