@@ -16,9 +16,13 @@ from wardline.sources.tables import table_path
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told because their text holds no letter."""
+    """Drop documents whose language can't be told because their text holds no letter.
+
+    Without labelled documents no language is learned and none can be told, so
+    every text with a letter stays.
+    """
     identify = language_id.trained_identifier(spark, docs)
-    return docs.filter(identify(F.col("text"))["lang"] != language_id.UNKNOWN)
+    return docs.filter((identify(F.col("text"))["lang"] != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from tests.llm.files import documents, table
 from wardline.llm import byte_bpe, exact_dedup, language_id, ngram_join, quality_classifier, secret_scan, source_mixing
 from wardline.session import scratch_path
@@ -137,3 +138,9 @@ def test_models_without_labels_or_letters(spark):
     labels = table(spark, [], "doc_id long, quality int")
     weights = quality_classifier.train(docs, labels)
     assert not np.any(weights)
+
+
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    docs = table(spark, [(i, None, text) for i, text in enumerate(["A text", "é", "12 !?", "", None])],
+                 "doc_id long, lang string, text string")
+    assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()} == {0, 1}
