@@ -144,3 +144,24 @@ def test_unlabelled_documents_stay_in_the_corpus(spark):
     docs = table(spark, [(i, None, text) for i, text in enumerate(["A text", "é", "12 !?", "", None])],
                  "doc_id long, lang string, text string")
     assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()} == {0, 1}
+
+
+def test_secrets_in_wrapped_glued_and_large_base64():
+    # The secret and the random filler are made up for the test.
+    secret = "token=abcdefgh12345"
+    filler = random.Random(5).randbytes(300).hex(" ")
+
+    def wrapped(data: bytes, width: int = 76) -> str:
+        coded = base64.b64encode(data).decode()
+        return "\n".join(coded[i : i + width] for i in range(0, len(coded), width))
+
+    packed = wrapped(zlib.compress(f"{filler} {secret}".encode()))
+    assert secret_scan.secrets(f"see:\n{packed}\n")[1] == [(5, 5 + len(packed), "assign")]
+    for width in (76, 70):
+        across = wrapped(("." * 50 + " " + secret + " " + "." * 60).encode(), width)
+        assert secret_scan.secrets(f"{across}\n")[1][0] == (0, 2 * width + 1, "assign")
+    coded = base64.b64encode(secret.encode()).decode()
+    for path in ("/files/", "/a/", "/ab/", "x-"):
+        assert secret_scan.secrets(path + coded)[1] == [(len(path), len(path + coded), "assign")]
+    large = base64.b64encode(zlib.compress(b". " * (34 << 20) + secret.encode() + b" .")).decode()
+    assert secret_scan.secrets(large)[1] == [(0, len(large), "assign")]

@@ -11,9 +11,12 @@ refer to the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_right
+from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate, chain
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
@@ -37,10 +40,22 @@ URL_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|\\U([0-9A-Fa-f]{8})")
 #: The shortest secret, ``token:`` and 8 characters, has 19 characters in base64.
 BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{18,}={0,2}")
+#: Runs that go on over line ends.
+WRAPPED_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+SHORTEST_RUN = 18
+SHORTEST_TEXT = 14
+READABLE_BYTES = re.compile(rb"(?:[\t\n\r\x20-\x7e]++|[\xc2-\xdf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
+                            rb"|\xf0[\x90-\xbf][\x80-\xbf]{2})++")
 PRINTABLE = re.compile(r"[^\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\x9F]*")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
-#: A compressed layer that unpacks to more than this is taken for a bomb and left packed.
+PACKED_START = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+#: A compressed layer that unpacks to more than this is scanned in blocks.
 LARGEST_LAYER = 1 << 26
+BLOCK = 1 << 22
+#: Blocks share at least so many bytes, and any encoded run that the first one's end would cut.
+OVERLAP = 1 << 10
+ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
 
 FOUND = "base string, spans string, n_assign long, n_access long, n_hex long"
 Span = tuple[int, int, str]
@@ -70,39 +85,140 @@ def scanned(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def unpacked(data: bytes) -> bytes | None:
-    """Gzip or zlib data unpacked, None if it isn't such data, is damaged or too large."""
-    if not data.startswith(COMPRESSED):
-        return None
+def unpacked(data: bytes | memoryview) -> tuple[bytes | None, int]:
+    """Gzip or zlib data unpacked, and its packed length; None if it is too large, length 0 if damaged or no such data."""
     try:
         unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
         result = unpacker.decompress(data, LARGEST_LAYER)
-        return result if unpacker.eof else None
+        if unpacker.eof:
+            return result, len(data) - len(unpacker.unused_data)
+        return None, len(data) if len(result) == LARGEST_LAYER else 0
     except zlib.error:
-        return None
+        return None, 0
 
 
-def readable(data: bytes) -> str | None:
-    """Bytes as text, unpacked as often as needed, None if they aren't text."""
+def unpacked_blocks(packed: Iterator[bytes]) -> Iterator[bytes]:
+    """Packed data of any size unpacked bit by bit, up to its end or first damage."""
+    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    try:
+        for data in packed:
+            block = unpacker.decompress(data, BLOCK)
+            while block:
+                yield block
+                block = unpacker.decompress(unpacker.unconsumed_tail, BLOCK)
+            if unpacker.eof:
+                return
+    except zlib.error:
+        return
+
+
+def large_texts(data: bytes) -> Iterator[str]:
+    """Text in packed data that is too large to hold, in overlapping blocks."""
+    blocks = unpacked_blocks(iter([data]))
+    while (first := next(blocks, b"")).startswith(COMPRESSED):
+        blocks = unpacked_blocks(chain([first], blocks))
+    rest = b""
+    for block in chain([first], blocks):
+        block = rest + block
+        yield from (m[0].decode() for m in READABLE_BYTES.finditer(block) if len(m[0]) >= SHORTEST_TEXT)
+        cut = len(block.rstrip(ENCODED))
+        rest = block[max(0, min(cut, len(block) - OVERLAP)):]
+        if len(rest) > LARGEST_LAYER:
+            rest = rest[-OVERLAP:]
+
+
+def readable(data: bytes) -> Iterator[str]:
+    """Bytes as text, unpacked as often as needed; nothing if they aren't text."""
     seen = set()
-    while data not in seen and (inner := unpacked(data)) is not None:
+    while data not in seen and data.startswith(COMPRESSED):
+        inner, length = unpacked(data)
+        if inner is None:
+            if length:
+                yield from large_texts(data)
+                return
+            break
         seen.add(data)
         data = inner
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if text and PRINTABLE.fullmatch(text) else None
+        return
+    if text and PRINTABLE.fullmatch(text):
+        yield text
 
 
-def from_base64(run: str) -> str | None:
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        return readable(base64.b64decode(body + "=" * (-len(body) % 4), validate=True))
-    except binascii.Error:
-        return None
+def decoded(body: str) -> bytes:
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def parts(run: str) -> Iterator[tuple[int, int, str, bool]]:
+    """Start, end, text, and whether it was compressed, of every readable or compressed part of a base64 run, wherever it starts.
+
+    Base64 has no mark for its start, so a run may begin with a piece of a path,
+    and each of the four alignments is tried.
+    """
+    body = run.replace("-", "+").replace("_", "/")
+    for shift in range(4):
+        data = decoded(body[shift:])
+        place = 0
+        while match := PACKED_START.search(data, place):
+            place = match.start() + 1
+            inner, length = unpacked(memoryview(data)[match.start():])
+            if length:
+                place = match.start() + length
+                start, end = shift + match.start() * 4 // 3, min(len(run), shift - (-place * 4 // 3))
+                yield from ((start, end, text, True) for text in readable(data[match.start() : place]))
+        for match in READABLE_BYTES.finditer(data):
+            if len(match[0]) >= SHORTEST_TEXT:
+                # A byte of the path before it may be readable by chance.
+                first = next((i for i in range(match.start(), min(match.start() + 6, match.end()))
+                              if i % 3 == 0 and shift + i and run[shift + i // 3 * 4 - 1] in "/-_"), match.start())
+                yield (shift + first * 4 // 3, min(len(run), shift - (-match.end() * 4 // 3)),
+                       data[first : match.end()].decode(errors="replace"), False)
+
+
+def wrapped_layers(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """Decoded base64 that goes on over several lines. Each character comes from the whole lines that it lies in."""
+    pieces = [layer.text[start:end].rstrip("=") for start, end in lines]
+    firsts = list(accumulate(map(len, pieces), initial=0))[:-1]
+    for start, end, text, packed in parts("".join(pieces)):
+        def origin(first: int, last: int, start: int = start) -> tuple[int, int]:
+            line = bisect_right(firsts, first) - 1
+            return layer.origin(lines[line][0] + max(0, start - firsts[line]), lines[bisect_right(firsts, last) - 1][1])
+
+        if packed:
+            places = [origin(start, end - 1)] * len(text)
+        else:
+            offsets = accumulate((len(c.encode()) for c in text), initial=0)
+            places = [origin(start + at * 4 // 3, min(end - 1, start + at * 4 // 3 + 1)) for at, _ in zip(offsets, text)]
+        yield Layer(text, [place[0] for place in places], [place[1] for place in places])
+
+
+def base64_layers(layer: Layer) -> Iterator[Layer]:
+    """Decoded base64 of a layer: single runs, and runs wrapped over several lines."""
+    def part(start: int, end: int, text: str) -> Layer:
+        start, end = layer.origin(start, end)
+        return Layer(text, [start] * len(text), [end] * len(text))
+
+    joined_ends = [0]
+    joined_starts = [0]
+    for match in WRAPPED_RUN.finditer(layer.text) if "\n" in layer.text else ():
+        if match.end() - match.start() > SHORTEST_RUN:
+            joined_starts.append(match.start())
+            joined_ends.append(match.end())
+            yield from wrapped_layers(layer, [m.span() for m in BASE64_LINE.finditer(layer.text, match.start(), match.end() + 2)
+                                              if m.start() < match.end()])
+    for match in BASE64_RUN.finditer(layer.text):
+        run = match[0].rstrip("=")
+        whole = [] if len(run) % 4 == 1 else readable(decoded(run.replace("-", "+").replace("_", "/")))
+        text = None
+        for text in whole:
+            yield part(match.start(), match.end(), text)
+        # Lines of a wrapped run have been searched at all alignments.
+        if text is None and match.start() >= joined_ends[bisect_right(joined_starts, match.start()) - 1]:
+            for start, end, text, _ in parts(run):
+                yield part(match.start() + start, match.end() if end == len(run) else match.start() + end, text)
 
 
 def unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
@@ -142,19 +258,13 @@ def unicode_text(match: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def inner_layers(layer: Layer) -> list[Layer]:
+def inner_layers(layer: Layer) -> Iterator[Layer]:
     """Everything that one decoding step finds in a layer."""
-    found = []
-    if "%" in layer.text:
-        found.append(unescaped(layer, URL_ESCAPE, url_text))
-    if "\\" in layer.text:
-        found.append(unescaped(layer, UNICODE_ESCAPE, unicode_text))
-    for match in BASE64_RUN.finditer(layer.text):
-        decoded = from_base64(match[0])
-        if decoded:
-            start, end = layer.origin(match.start(), match.end())
-            found.append(Layer(decoded, [start] * len(decoded), [end] * len(decoded)))
-    return [inner for inner in found if inner]
+    if "%" in layer.text and (inner := unescaped(layer, URL_ESCAPE, url_text)):
+        yield inner
+    if "\\" in layer.text and (inner := unescaped(layer, UNICODE_ESCAPE, unicode_text)):
+        yield inner
+    yield from base64_layers(layer)
 
 
 def secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -164,16 +274,19 @@ def secrets(text: str) -> tuple[list[Span], list[Span]]:
     secret inside a base64 or compressed part has that whole part as its span.
     """
     own = [(start, end, kind) for kind, start, end in scanned(text)]
-    hidden, seen = set(), {text}
-    work = inner_layers(Layer(text, None, None))
+    hidden, seen = set(), set()
+    work = [inner_layers(Layer(text, None, None))]
     while work:
-        layer = work.pop()
-        key = layer.text if layer.starts[0] != layer.starts[-1] else (layer.text, layer.starts[0])
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (blake2b(layer.text.encode(errors="replace"), digest_size=16).digest(), layer.starts[0], layer.ends[-1])
         if key in seen:
             continue
         seen.add(key)
         hidden.update((*layer.origin(start, end), kind) for kind, start, end in scanned(layer.text))
-        work += inner_layers(layer)
+        work.append(inner_layers(layer))
     return own, sorted(hidden - set(own))
 
 
