@@ -16,6 +16,9 @@ least 0.8. Texts with one set are one node of the graph. The join has four steps
    need no check. So a large group of near copies doesn't cost all its pairs.
 4. After each round the links' connected components are found; the last are the result.
 
+The result is the exact components, not the list of all links: pairs within one
+component are often never checked, so links and their number are not known.
+
 Shingles are 64-bit hashes, and so are the names of the nodes.
 """
 
