@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from wardline.llm import chat_windows, exact_top_k, html_extraction
 
 
@@ -28,6 +30,18 @@ def test_vectors_that_take_no_part(spark):
     assert found == {1: [32, -1], 2: None, 3: None, 4: None, 5: None}
 
 
+def test_large_vectors_take_part(spark):
+    draw = random.Random(3)
+    sizes = [1.0, 1.0, 1.0, 2.0 ** 23, 2.0 ** 40, 2.0 ** 120]
+    rows = [(i, [draw.randint(-99, 99) * sizes[i % 6] for _ in range(5)]) for i in range(60)]
+    frame = spark.createDataFrame(rows, "id long, v array<float>").select("id", exact_top_k.quantized(F.col("v"), 64).alias("weights"))
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in exact_top_k.top_k(frame, frame, 59).collect()}
+    for query, own in rows:
+        scores = {i: sum(int(a) * int(b) for a, b in zip(own, v)) << 12 for i, v in rows if i != query}
+        for rank, (i, score) in enumerate(sorted(scores.items(), key=lambda s: (-s[1], s[0])), 1):
+            assert found[query, rank] == (i, score if -(1 << 63) <= score < 1 << 63 else None)
+
+
 def test_chat_windows_restore_turns_and_teach_each_answer_once(spark):
     # Made-up chat turns with control strings in them.
     turns = [(1, 0, "system", "be <| brief <\\|")]

@@ -4,12 +4,14 @@ Vectors are sparse rows of integer weights. Candidates lie in blocks, each held
 as one posting array per dimension. A query scatters its non-zero weights, one
 dimension after another, into a dense array of scores for the block; the best k
 of the block are selected by partition, and the blocks' selections are merged.
-Every query meets every block; neither side is ever gathered whole.
+Every query meets every block; neither side is ever gathered whole. The few
+vectors whose products could pass 64 bits are scored with integers of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,26 @@ from wardline.sources.tables import table_path
 CANDIDATES_IN_BLOCK = 4096
 QUERIES_IN_BLOCK = 512
 EXACT_DOUBLE = 2.0 ** 53
-LARGEST = 2.0 ** 28
+EXACT_LONG = 2.0 ** 62
+#: Bytes that hold any inner product of vectors of doubles.
+WIDE_BYTES = 264
+SCORED = "query_id bigint, vec_id bigint, side int, beyond binary, score bigint"
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Components as whole numbers, floor(scale * x); null for a vector that can't take part.
+    """Components as whole numbers, floor(scale * x), held exactly as doubles.
 
-    That is one that is null, or holds a null, a value that isn't finite, or
-    one whose products could pass 64 bits.
+    Null for a vector that can't take part: one that is null, or holds a null or
+    a value that isn't finite.
     """
-    def small(x: Column) -> Column:
-        return F.abs(x.cast("double") * scale) < LARGEST
+    def finite(x: Column) -> Column:
+        return F.abs(x.cast("double") * scale) < float("inf")
 
-    whole = F.transform(vector, lambda x: F.when(small(x), F.floor(x.cast("double") * scale)))
-    return F.when(F.forall(vector, lambda x: F.coalesce(small(x), F.lit(False))), whole)
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < EXACT_DOUBLE, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(F.forall(vector, lambda x: F.coalesce(finite(x), F.lit(False))), F.transform(vector, whole))
 
 
 def blocks(vectors: DataFrame, name: str, size: int) -> DataFrame:
@@ -49,8 +57,9 @@ def _matrix(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     """Ids, and weights as one row per vector; shorter vectors end in zeros."""
     ids, weights = rows.values.flatten()
     lengths = weights.value_lengths().to_numpy()
-    matrix = np.zeros((len(ids), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = weights.flatten().to_numpy()
+    values = weights.flatten().to_numpy()
+    matrix = np.zeros((len(ids), lengths.max(initial=0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return ids.to_numpy(), matrix
 
 
@@ -73,14 +82,45 @@ def best_of_block(query_id: int, query: np.ndarray, ids: np.ndarray, postings: n
     return others, scores[others]
 
 
+def wide_scores(query_id: int, query: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int) -> Iterator[tuple]:
+    """A query's k best candidates by integers of any size, as rows of ``SCORED``.
+
+    A score beyond 64 bits is null. Its sign and its bytes give its order.
+    """
+    used = np.flatnonzero(query[: candidates.shape[1]])
+    weights = [int(weight) for weight in query[used]]
+    scores = (sum(int(x) * weight for x, weight in zip(row, weights)) for row in candidates[:, used].tolist())
+    for negative, vec_id in nsmallest(k, ((-s, i) for s, i in zip(scores, ids.tolist()) if i != query_id)):
+        score = -negative
+        if -(1 << 63) <= score < 1 << 63:
+            yield query_id, vec_id, 0, None, score
+        else:
+            yield (query_id, vec_id, 1 if score > 0 else -1,
+                   (score + (1 << 8 * WIDE_BYTES - 1)).to_bytes(WIDE_BYTES, "big"), None)
+
+
 def scored_blocks(k: int):
     """Score each pair of a query block and a candidate block."""
+    names = ["query_id", "vec_id", "side", "beyond", "score"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for query_rows, candidate_rows in zip(batch["query_rows"], batch["candidate_rows"]):
                 query_ids, queries = _matrix(query_rows)
                 ids, candidates = _matrix(candidate_rows)
+                most = (EXACT_LONG / max(1, queries.shape[1])) ** 0.5
+                wide_queries, wide = (np.abs(side).max(axis=1, initial=0) >= most for side in (queries, candidates))
+                if wide_queries.any() or wide.any():
+                    rows = [row for q, weights, all_wide in zip(query_ids.tolist(), queries, wide_queries)
+                            for row in wide_scores(q, weights, *((ids, candidates) if all_wide
+                                                                 else (ids[wide], candidates[wide])), k)]
+                    yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind)
+                                                      for i, kind in enumerate(types)], names)
+                    query_ids, queries = query_ids[~wide_queries], queries[~wide_queries]
+                    ids, candidates = ids[~wide], candidates[~wide]
+                    if not len(query_ids):
+                        continue
                 bound = float(np.abs(queries).max(initial=0)) * np.abs(candidates).max(initial=0) * queries.shape[1]
                 kind = np.float64 if bound < EXACT_DOUBLE else np.int64
                 postings = np.ascontiguousarray(candidates.T.astype(kind))
@@ -90,7 +130,8 @@ def scored_blocks(k: int):
                 places = np.concatenate([f[0] for f in found])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(query_ids, [len(f[0]) for f in found])), pa.array(ids[places]),
-                    pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))], ["query_id", "vec_id", "score"])
+                    pa.array(np.zeros(len(places), np.int32)), pa.nulls(len(places), pa.binary()),
+                    pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))], names)
 
     return score
 
@@ -100,7 +141,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both sides have an id and whole-number weights; rows where either is null
     take no part. A repeated id is one vector, the smallest of its weights in
-    array order. A candidate with the query's own id is left out.
+    array order. A candidate with the query's own id is left out. A score that
+    doesn't fit 64 bits is null; its rank is exact.
     """
     usable = [side.filter("id is not null and weights is not null").groupBy("id").agg(F.min("weights").alias("weights"))
               for side in (queries, candidates)]
@@ -111,8 +153,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
              .repartition(max(count, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
                           "query", "candidate")
              .join(candidate_blocks, "candidate").select("query_rows", "candidate_rows"))
-    scored = pairs.mapInArrow(scored_blocks(k), "query_id bigint, vec_id bigint, score bigint")
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    scored = pairs.mapInArrow(scored_blocks(k), SCORED)
+    order = W.partitionBy("query_id").orderBy(F.desc("side"), F.desc("beyond"), F.desc("score"), "vec_id")
     return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
