@@ -62,6 +62,15 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         start = end
 
 
+def hashed_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the parts ``data[start:end]``."""
+    forward, backward = _powers(1 << max(CHUNK_BYTES, len(data)).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    letters = data.astype(np.uint64) + np.uint64(1)
+    np.cumsum(letters * forward[: len(data)], out=total[1:])
+    return mixed((total[ends] - total[starts]) * backward[starts])
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and for each text the place of its first word.
 
@@ -78,11 +87,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, sign
     cut[offsets] = True
     starts = np.flatnonzero(cut[:-1] & (kind > 0))
     ends = np.flatnonzero(cut[1:] & (kind > 0)) + 1
-    forward, backward = _powers(1 << max(CHUNK_BYTES, len(data)).bit_length())
-    total = np.zeros(len(data) + 1, np.uint64)
-    letters = (LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)
-    np.cumsum(letters * forward[: len(data)], out=total[1:])
-    hashes = mixed((total[ends] - total[starts]) * backward[starts])
+    hashes = hashed_spans(LOWER[data] if lower else data, starts, ends)
     return hashes, np.searchsorted(starts, offsets)
 
 
