@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One member of a flat JSON object: a quoted name, then a quoted string or a
-# bare scalar (number, true, false, null).
+# One member of a JSON object: a quoted name, then a quoted string, an object or
+# array up to five levels deep, or a bare scalar (number, true, false, null).
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-JSON_MEMBER_PATTERN = rf'({_JSON_STRING})\s*:\s*({_JSON_STRING}|[^,{{}}\[\]\s]+)'
+_NESTED = rf'[{{\[](?:[^"{{}}\[\]]++|{_JSON_STRING})*+[}}\]]'
+for _ in range(4):
+    _NESTED = rf'[{{\[](?:[^"{{}}\[\]]++|{_JSON_STRING}|{_NESTED})*+[}}\]]'
+JSON_MEMBER_PATTERN = rf'({_JSON_STRING})\s*:\s*({_JSON_STRING}|{_NESTED}|[^,{{}}\[\]\s]+)'
 
 _NUMBER = r"[-+0-9.eE]+"
 
@@ -24,17 +27,20 @@ def json_unquote(quoted: Column) -> Column:
 
 
 def json_object_as_text_map(doc: Column) -> Column:
-    """A flat JSON object as ``map<string,string>`` with every value as written.
+    """A JSON object as ``map<string,string>`` with every value as written.
 
     Strings are decoded, numbers keep their JSON text (``652279.173`` stays
     as written, ``1.50`` is not shortened), ``true`` and ``false`` are text,
-    and ``null`` is NULL.
+    ``null`` is NULL, and objects and arrays keep their JSON text. Of members
+    with the same name the last one counts.
     """
-    names = F.regexp_extract_all(doc, F.lit(JSON_MEMBER_PATTERN), 1)
-    values = F.regexp_extract_all(doc, F.lit(JSON_MEMBER_PATTERN), 2)
-    decoded = F.transform(values, lambda v: F.when(v.startswith('"'), json_unquote(v))
-                          .when(v == "null", F.lit(None).cast("string")).otherwise(v))
-    return F.map_from_arrays(F.transform(names, json_unquote), decoded)
+    names = F.transform(F.regexp_extract_all(doc, F.lit(JSON_MEMBER_PATTERN), 1), json_unquote)
+    values = F.transform(F.regexp_extract_all(doc, F.lit(JSON_MEMBER_PATTERN), 2),
+                         lambda v: F.when(v.startswith('"'), json_unquote(v))
+                         .when(v == "null", F.lit(None).cast("string")).otherwise(v))
+    members = F.arrays_zip(names.alias("name"), values.alias("value"))
+    return F.aggregate(members, F.create_map().cast("map<string,string>"), lambda known, m: F.map_concat(
+        F.map_filter(known, lambda name, _: name != m["name"]), F.create_map(m["name"], m["value"])))
 
 
 def geojson_type(geometry: Column) -> Column:

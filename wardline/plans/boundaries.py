@@ -36,9 +36,7 @@ class Boundaries:
 
     def features(self) -> DataFrame:
         """Boundary features with properties parsed; copies of a feature count once."""
-        raw = t.read_table(self.spark, self.tables_dir, t.BOUNDARY_FEATURES).dropDuplicates(
-            ["file_path", "feature_pos"])
-        return raw.withColumn("properties", b.json_object_as_text_map(F.col("properties")))
+        return self.raw_features().withColumn("properties", b.json_object_as_text_map(F.col("properties")))
 
     def raw_features(self) -> DataFrame:
         return t.read_table(self.spark, self.tables_dir, t.BOUNDARY_FEATURES).dropDuplicates(
