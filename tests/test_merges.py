@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
 from wardline.plans import results, upsert
+from wardline.plans.archive import RESULT_COLUMNS, Archive
 from wardline.sources import tables as t
+from wardline.sources.versions import VersionedTable
 from wardline.streaming.ingest import LINE_COLUMNS, ResultsIngest, lines_stream
 
 
 def test_upsert_equals_full_load_on_odd_folder(spark, odd, tmp_path):
     table = str(tmp_path / "results")
     report = upsert.upsert_since(spark, odd, dt.datetime(2015, 1, 1), table)
-    merged = results.read_results(spark, table)
+    merged = results.results_table(spark, table).read().select(*RESULT_COLUMNS)
     full = results.load_election_results(spark, odd)
     assert merged.count() == full.count()
     assert merged.select("result_id").distinct().count() == merged.count()
@@ -35,7 +38,7 @@ def test_stream_ingest_equals_full_load(spark, tmp_path):
     lines = t.read_table(spark, folder, t.CONTEST_LINES).select(*LINE_COLUMNS)
     cutoff = F.lit("2018-12-01 00:00:00").cast("timestamp_ntz")
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
-    ingest = ResultsIngest(spark, folder, str(tmp_path / "ingest"), buckets=4)
+    ingest = ResultsIngest(spark, folder, str(tmp_path / "ingest"))
     # Two deliveries of landing files, with a stop and restart of the stream between them.
     for part in (lines.where(F.col("received_at") < cutoff), lines.where(F.col("received_at") >= cutoff)):
         part.coalesce(1).write.mode("append").parquet(landing)
@@ -53,3 +56,64 @@ def test_stream_ingest_equals_full_load(spark, tmp_path):
     assert sum(r.lines_received for r in log) == lines.count()
     assert sum(r.rows_added - r.rows_removed for r in log) == full.count()
     assert (log[1].files_replaced, log[1].files_added) == (1, 1)
+
+
+class Stopped(Exception):
+    """Stands for a driver that goes away."""
+
+
+def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, odd, tmp_path, monkeypatch):
+    lines = t.read_table(spark, odd, t.CONTEST_LINES).select(*LINE_COLUMNS).where("path like '1%'").persist()
+    # Deliveries are cut across landing files, so later batches continue earlier ones.
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    ingest = ResultsIngest(spark, odd, str(tmp_path / "ingest"))
+    write = ResultsIngest._write
+    stops = ["lines", "results", "files", None]
+
+    def stopping(self, rows, name, batch_id):
+        write(self, rows, name, batch_id)
+        if stops and name == stops[0]:
+            stops.pop(0)
+            raise Stopped(name)
+
+    monkeypatch.setattr(ResultsIngest, "_write", stopping)
+    for part in range(2):
+        lines.where(F.col("line_no") % 2 == part).coalesce(1).write.mode("append").parquet(landing)
+        while stops:
+            query = ingest.start(lines_stream(spark, landing), checkpoint)
+            try:
+                query.awaitTermination()
+                break
+            except Exception as error:
+                assert "Stopped" in str(error)
+    full = results.number_rows(Archive(spark, odd, lines=lines).result_rows()).select(*RESULT_COLUMNS).drop("result_id").persist()
+    found = ingest.results().persist()
+    assert found.count() == full.count() == found.select("result_id").distinct().count() > 0
+    assert found.drop("result_id").exceptAll(full).count() == 0
+    assert ingest.batches().agg(F.sum("lines_received")).first()[0] == lines.count()
+
+
+def test_versions_keep_old_files_and_drop_empty_partitions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "year int, v string", "year")
+    assert table.read().collect() == []
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "year int, v string")
+
+    table.publish(rows((1, "a"), (2, "b"), (None, "c")))
+    before = table.read()
+    table.publish(rows((2, "B")), {2, None})
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "B")]
+    assert before.count() == 3
+    table.publish(rows(), {1, 2})
+    assert table.read().collect() == [] and table.folders()[0] == 3
+
+
+def test_a_stop_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path / "table"), "year int, v string", "year")
+    table.publish(spark.createDataFrame([(1, "a")], "year int, v string"))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", lambda *_: (_ for _ in ()).throw(Stopped()))
+        with pytest.raises(Stopped):
+            table.publish(table.read().withColumn("v", F.lit("b")))
+    assert [tuple(r) for r in table.read().collect()] == [(1, "a")]

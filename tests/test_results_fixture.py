@@ -77,7 +77,7 @@ def test_upsert_replaces_redelivered_file(spark, tmp_path):
     folder = fixtures.results_archive(extra)
     table = str(tmp_path / "results")
     report = upsert_since(spark, folder, dt.datetime(2018, 12, 1), table)
-    merged = results.read_results(spark, table).collect()
+    merged = results.results_table(spark, table).read().collect()
     full = results.load_election_results(spark, folder).collect()
 
     def key(r):

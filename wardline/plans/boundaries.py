@@ -17,12 +17,12 @@ from wardline.operators.numbering import assign_consecutive_ids
 from wardline.plans.archive import RESULT_COLUMNS, Archive
 from wardline.plans.results import numbered_results
 from wardline.session import scratch_path
-from wardline.sources import sinks
 from wardline.sources import tables as t
+from wardline.sources.versions import VersionedTable
 
 GEOMETRY_COLUMNS = ["precinct_geometry_id", "precinct_id", "valid_from_year", "valid_to_year", "geometry"]
-GEOMETRY_SCHEMA = ("precinct_geometry_id bigint, precinct_id string, valid_to_year int, geometry string, "
-                   "valid_from_year int")
+GEOMETRY_SCHEMA = ("precinct_geometry_id bigint, precinct_id string, valid_from_year int, valid_to_year int, "
+                   "geometry string")
 
 
 class Boundaries:
@@ -169,11 +169,17 @@ def rejected_boundary_files(bd: Boundaries) -> DataFrame:
             .select("file_path", "valid_from_year", F.lit("no precinct ID property").alias("reason")))
 
 
+def boundary_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored boundaries at ``path``, partitioned by the year that a vintage starts in."""
+    return VersionedTable(spark, path, GEOMETRY_SCHEMA, "valid_from_year")
+
+
 def run_boundary_load(spark: SparkSession, tables_dir: str, output_path: str) -> BoundaryLoad:
-    """Load all vintages into Parquet partitioned by ``valid_from_year``, replacing the table."""
+    """Load all vintages into the table at ``output_path``, replacing its rows."""
     bd = Boundaries(spark, tables_dir)
-    sinks.write_partitioned(numbered_boundaries(bd), output_path, "valid_from_year")
-    stored = sinks.read_partitioned(spark, output_path, GEOMETRY_COLUMNS, GEOMETRY_SCHEMA)
+    table = boundary_table(spark, output_path)
+    table.publish(numbered_boundaries(bd))
+    stored = table.read()
     return BoundaryLoad(stored, counts_by_vintage(stored), stored_zero_id_rows(stored),
                         rejected_boundary_files(bd), output_path)
 
@@ -197,23 +203,15 @@ def reload_vintage(spark: SparkSession, tables_dir: str, table_path: str, valid_
     """Replace one stored vintage with a fresh load of its file; other vintages stay.
 
     The new rows are numbered after the largest ID stored before the reload.
-    They are built and checked before anything is written; if the vintage's
-    file is rejected, or gives no rows, the stored rows stay. Only the
-    vintage's partition is overwritten.
+    If the vintage's file is rejected, or gives no rows, the stored rows stay.
     """
-    bd = Boundaries(spark, tables_dir)
-    stored = sinks.read_partitioned(spark, table_path, GEOMETRY_COLUMNS, GEOMETRY_SCHEMA)
-    largest = stored.agg(F.max("precinct_geometry_id")).first()[0] or 0
-    fresh = bd.stored_rows(valid_from_year)
-    staged_path = scratch_path(spark, f"vintage-{valid_from_year}")
-    numbered = assign_consecutive_ids(fresh, ["feature_pos", "file_path"], "precinct_geometry_id",
-                                      start=largest + 1).select(*GEOMETRY_COLUMNS)
-    sinks.write_partitioned(numbered, staged_path, "valid_from_year")
-    staged = sinks.read_partitioned(spark, staged_path, GEOMETRY_COLUMNS, GEOMETRY_SCHEMA)
-    if staged.limit(1).count() == 0:
-        return stored
-    sinks.write_partitioned(staged, table_path, "valid_from_year", dynamic=True)
-    return sinks.read_partitioned(spark, table_path, GEOMETRY_COLUMNS, GEOMETRY_SCHEMA)
+    table = boundary_table(spark, table_path)
+    largest = table.read().agg(F.max("precinct_geometry_id")).first()[0] or 0
+    fresh = assign_consecutive_ids(Boundaries(spark, tables_dir).stored_rows(valid_from_year), ["feature_pos", "file_path"],
+                                   "precinct_geometry_id", start=largest + 1).select(*GEOMETRY_COLUMNS)
+    if not fresh.isEmpty():
+        table.publish(fresh, {valid_from_year})
+    return table.read()
 
 
 def reload_boundary_vintage(spark: SparkSession, tables_dir: str, valid_from_year: int = 2022) -> DataFrame:

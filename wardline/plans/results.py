@@ -17,8 +17,8 @@ from wardline.operators.numbering import assign_consecutive_ids
 from wardline.operators.unpivot import count_fields, explode_cells, percent_fields
 from wardline.plans.archive import LINEAGE_COLUMNS, RESULT_COLUMNS, RESULT_ORDER, Archive
 from wardline.session import scratch_path
-from wardline.sources import sinks
 from wardline.sources.deliveries import current_lines
+from wardline.sources.versions import VersionedTable
 
 STORED_SCHEMA = ("result_id bigint, election_date string, election_id int, contest_id int, "
                  "contest_name string, precinct_id string, ward string, precinct string, total_votes int, "
@@ -126,26 +126,14 @@ def number_rows(rows: DataFrame, start=1) -> DataFrame:
             .select(*STORED_COLUMNS))
 
 
-def unique_id_rows(rows: DataFrame, start: int) -> DataFrame:
-    """Result rows with unique ``result_id`` values of at least ``start``, plus their lineage.
-
-    For merges, where IDs need only be unique and above the stored maximum:
-    no sort is needed, each row takes ``start`` plus its partition-unique
-    number.
-    """
-    return (rows.withColumn("result_id", (F.lit(start) + F.monotonically_increasing_id()).cast("bigint"))
-            .withColumn("delivery_id", F.col("source_delivery_id"))
-            .select(*STORED_COLUMNS))
-
-
 def numbered_results(a: Archive) -> DataFrame:
     """The results table with consecutive ``result_id`` values, not yet written."""
     return number_rows(a.result_rows()).select(*RESULT_COLUMNS)
 
 
-def read_results(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
-    """A stored results table with its columns in order."""
-    return sinks.read_partitioned(spark, path, STORED_COLUMNS if lineage else RESULT_COLUMNS, STORED_SCHEMA)
+def results_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The results table at ``path``, partitioned by year."""
+    return VersionedTable(spark, path, STORED_SCHEMA, "year")
 
 
 @dataclass
@@ -176,18 +164,17 @@ def unlisted_election_report(a: Archive) -> DataFrame:
 def run_results_load(spark: SparkSession, tables_dir: str, output_path: str) -> ResultsLoad:
     """Load every current results and turnout file into one results table.
 
-    The table is written as Parquet partitioned by ``year`` and replaces all
-    earlier rows, so a rerun after a stop gives the same table. Any failing
-    stage raises; nothing is swallowed.
+    The table is partitioned by ``year`` and replaces all earlier rows once it
+    is complete, so a stop leaves the earlier ones. Any failing stage raises.
     """
     return load_results_from(Archive(spark, tables_dir), output_path)
 
 
 def load_results_from(a: Archive, output_path: str) -> ResultsLoad:
     """Load the results of an archive (possibly over part of its log) into ``output_path``."""
-    sinks.write_partitioned(number_rows(a.result_rows()), output_path, "year")
-    results = read_results(a.spark, output_path)
-    return ResultsLoad(results, rejected_files(a), unlisted_election_report(a), output_path)
+    table = results_table(a.spark, output_path)
+    table.publish(number_rows(a.result_rows()))
+    return ResultsLoad(table.read().select(*RESULT_COLUMNS), rejected_files(a), unlisted_election_report(a), output_path)
 
 
 def load_election_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ delivery change its rows. Affected files are loaded again from all of their
 current lines; every other file keeps its rows and IDs. New rows get unique
 IDs above the largest stored ``result_id``.
 
-Only the ``year`` partitions that change are rewritten. They are first
-staged in a new folder, so no job reads and overwrites the same files.
+Only the ``year`` partitions that change are written anew, once, and then
+published together (see ``wardline.sources.versions``).
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.plans.archive import Archive
-from wardline.plans.results import STORED_COLUMNS, load_results_from, read_results, unique_id_rows
+from wardline.plans.archive import RESULT_COLUMNS, Archive
+from wardline.plans.results import STORED_COLUMNS, number_rows, results_table
 from wardline.session import scratch_path
-from wardline.sources import sinks
 from wardline.sources import tables as t
 from wardline.sources.deliveries import latest_deliveries
+from wardline.sources.versions import VersionedTable
 
 
 @dataclass
@@ -49,69 +49,40 @@ def affected_files(all_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         "path", "delivery_id")
 
 
-def replace_file_rows(spark: SparkSession, table_path: str, affected: DataFrame,
-                      new_rows_of: Callable[[int], DataFrame]) -> MergeReport:
+def replace_file_rows(table: VersionedTable, affected: DataFrame, new_rows_of: Callable[[int], DataFrame]) -> MergeReport:
     """Replace the stored rows of the ``affected`` paths with freshly loaded rows.
 
     ``new_rows_of(start)`` returns the affected files' rows numbered from
-    ``start``. Only the years of removed or added rows are rewritten; if a
-    year would be left with no rows the whole table is rewritten instead,
-    since replacing partitions cannot empty one.
+    ``start``. Only the years of removed or added rows are written anew.
     """
-    stored = read_results(spark, table_path, lineage=True)
-    largest = stored.agg(F.max("result_id")).first()[0] or 0
+    stored = table.read().select(*STORED_COLUMNS)
     paths = affected.select("path").distinct()
     old_rows = stored.join(paths, "path", "left_semi")
-    # The new rows are staged once: they are used several times below, and
-    # their IDs must be the ones written.
-    staged_new = scratch_path(spark, "merge-new")
-    sinks.write_partitioned(new_rows_of(largest + 1), staged_new, "year")
-    new_rows = read_results(spark, staged_new, lineage=True)
-
-    # The report is staged now: the stored files it is computed from are replaced below.
+    new_rows = new_rows_of((stored.agg(F.max("result_id")).first()[0] or 0) + 1)
+    # Both sides stay readable after the merge, as no stored file is ever replaced.
     before = old_rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_removed"))
     after = new_rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_added"))
-    report_path = scratch_path(spark, "merge-report")
-    (before.join(after, "path", "full_outer")
-     .select("path",
-             F.when(F.col("rows_removed").isNotNull(), F.lit("replaced")).otherwise(F.lit("added")).alias("change"),
-             F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"),
-             F.coalesce("rows_added", F.lit(0)).alias("rows_added"))
-     .write.parquet(report_path))
-    report = spark.read.parquet(report_path)
-
-    years = [r[0] for r in old_rows.select("year").union(new_rows.select("year")).distinct().collect()]
-    in_years = F.coalesce(F.col("year").isin([y for y in years if y is not None]), F.lit(False))
-    if None in years:
-        in_years = in_years | F.col("year").isNull()
-    rewritten = stored.where(in_years).join(paths, "path", "left_anti").unionByName(new_rows)
-    staged = scratch_path(spark, "merge-years")
-    sinks.write_partitioned(rewritten.select(*STORED_COLUMNS), staged, "year")
-    staged_rows = read_results(spark, staged, lineage=True)
-    remaining = {r[0] for r in staged_rows.select("year").distinct().collect()}
-    if set(years) - remaining:
-        whole = scratch_path(spark, "merge-all")
-        sinks.write_partitioned(stored.where(~in_years).unionByName(staged_rows).select(*STORED_COLUMNS),
-                                whole, "year")
-        sinks.write_partitioned(read_results(spark, whole, lineage=True), table_path, "year")
-    else:
-        sinks.write_partitioned(staged_rows, table_path, "year", dynamic=True)
+    report = before.join(after, "path", "full_outer").select(
+        "path", F.when(F.col("rows_removed").isNotNull(), F.lit("replaced")).otherwise(F.lit("added")).alias("change"),
+        F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"), F.coalesce("rows_added", F.lit(0)).alias("rows_added"))
+    years = {r[0] for r in old_rows.select("year").union(new_rows.select("year")).distinct().collect()}
+    in_years = F.coalesce(F.col("year").isin([y for y in years if y is not None]), F.lit(None in years))
+    table.publish(stored.where(in_years).join(paths, "path", "left_anti").unionByName(new_rows), years)
     return MergeReport(replaced_files=report.where(F.col("change") == "replaced").select("path"),
                        added_files=report.where(F.col("change") == "added").select("path"),
                        rewritten_years=sorted(years, key=lambda y: (y is None, y)),
                        file_changes=report)
 
 
-def merge_lines(spark: SparkSession, tables_dir: str, table_path: str, all_lines: DataFrame,
-                new_lines: DataFrame) -> MergeReport:
-    """Merge ``new_lines`` (already part of ``all_lines``) into the table at ``table_path``."""
+def merge_lines(tables_dir: str, table: VersionedTable, all_lines: DataFrame, new_lines: DataFrame) -> MergeReport:
+    """Merge ``new_lines`` (already part of ``all_lines``) into the results table."""
     affected = affected_files(all_lines, new_lines)
     current = all_lines.join(affected, ["path", "delivery_id"], "left_semi")
 
     def new_rows_of(start: int) -> DataFrame:
-        return unique_id_rows(Archive(spark, tables_dir, lines=current).result_rows(), start)
+        return number_rows(Archive(table.spark, tables_dir, lines=current).result_rows(), start)
 
-    return replace_file_rows(spark, table_path, affected, new_rows_of)
+    return replace_file_rows(table, affected, new_rows_of)
 
 
 def upsert_since(spark: SparkSession, tables_dir: str, cutoff: dt.datetime, table_path: str) -> MergeReport:
@@ -120,8 +91,9 @@ def upsert_since(spark: SparkSession, tables_dir: str, cutoff: dt.datetime, tabl
     # The cutoff is a wall-clock time, like received_at.
     at = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     earlier = lines.where(F.col("received_at") < at)
-    load_results_from(Archive(spark, tables_dir, lines=earlier), table_path)
-    return merge_lines(spark, tables_dir, table_path, lines, lines.where(F.col("received_at") >= at))
+    table = results_table(spark, table_path)
+    table.publish(number_rows(Archive(spark, tables_dir, lines=earlier).result_rows()))
+    return merge_lines(tables_dir, table, lines, lines.where(F.col("received_at") >= at))
 
 
 def upsert_redelivered_results(spark: SparkSession, tables_dir: str,
@@ -129,5 +101,4 @@ def upsert_redelivered_results(spark: SparkSession, tables_dir: str,
     """Results table after loading lines before ``cutoff`` and merging the rest."""
     path = scratch_path(spark, "election_results")
     upsert_since(spark, tables_dir, cutoff, path)
-    return read_results(spark, path)
-
+    return results_table(spark, path).read().select(*RESULT_COLUMNS)
