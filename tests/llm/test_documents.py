@@ -10,6 +10,7 @@ import zlib
 from urllib.parse import quote
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -131,6 +132,21 @@ def test_language_and_quality_on_held_out_documents(spark, sf001):
     assert (found.predicted == found.quality).mean() > 0.95
 
 
+def test_word_likelihood_sums_all_segmentations():
+    pieces = ("▁", "▁a", "a", "b", "ab", "▁abababababab", "ba", "c")
+    table = np.array([[0.1], [0.2], [0.05], [0.04], [0.3], [0.01], [0.15], [1e-9]])
+
+    def listed(text: str) -> float:
+        if not text:
+            return 1.0
+        return sum(p * listed(text[len(piece):]) for piece, (p,) in zip(pieces, table) if text.startswith(piece))
+
+    words = ["a", "ab", "abababababab", "ababababababa", "bab", "c" * 40]
+    sums, _ = language_id.Scorer(pieces, table).texts(pd.Series(words))
+    assert np.allclose(sums[:5, 0], [np.log(listed("▁" + word)) for word in words[:5]])
+    assert np.isclose(sums[5, 0], np.log(0.1) + 40 * np.log(1e-9))
+
+
 def test_models_without_labels_or_letters(spark):
     docs = table(spark, [(1, None, "12 !?"), (2, None, None)], "doc_id long, lang string, text string")
     identify = language_id.trained_identifier(spark, docs)

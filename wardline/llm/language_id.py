@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +31,8 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 #: A run of letters; a longer run counts as several words.
 WORD = re.compile(r"[^\W\d_]{1,40}")
 WORD_START = "▁"
-LONGEST_PIECE = 8
+#: Sums grow by this factor with every character, so that long words of rare pieces stay above zero.
+GROWTH = 1e4
 #: Probability of a single character outside the vocabulary.
 RARE = 1e-6
 #: Labelled texts to learn each language from, about.
@@ -46,7 +48,7 @@ class Pieces:
     def __init__(self, pieces: tuple[str, ...]) -> None:
         self.size = len(pieces)
         self.tables = []
-        for length in range(1, LONGEST_PIECE + 1):
+        for length in range(1, max(map(len, pieces), default=1) + 1):
             own = [i for i, piece in enumerate(pieces) if len(piece) == length]
             keys = self.keys(np.frombuffer("".join(pieces[i] for i in own).encode("utf-32-le"), np.uint32), length)
             order = np.argsort(keys[::length] if len(own) else keys[:0])
@@ -84,15 +86,15 @@ def lattice(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def forward(pieces: list[np.ndarray], table: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Likelihood of each word's first n characters: an array (n, word, language)."""
+    """Likelihood of each word's first n characters times ``GROWTH ** n``: an array (n, word, language)."""
     sums = np.zeros((lengths.max(initial=0) + 1, len(starts), table.shape[1]))
     sums[0] = 1
     for end in range(1, len(sums)):
         active = np.searchsorted(-lengths, -end, "right")
-        for length in range(1, min(LONGEST_PIECE, end) + 1):
+        for length in range(1, min(len(pieces), end) + 1):
             own = pieces[length - 1][starts[:active] + end - length]
             hit = np.flatnonzero(own != len(table) - 2)
-            sums[end, hit] += sums[end - length, hit] * table[own[hit]]
+            sums[end, hit] += sums[end - length, hit] * (table[own[hit]] * GROWTH ** length)
     return sums
 
 
@@ -108,11 +110,11 @@ def expected_uses(words: list[str], weights: np.ndarray, found: Pieces, table: n
     uses = np.zeros(len(table))
     for start in range(len(before) - 2, -1, -1):
         active = np.searchsorted(-lengths, -(start + 1), "right")
-        for length in range(1, min(LONGEST_PIECE, len(before) - 1 - start) + 1):
+        for length in range(1, min(len(pieces), len(before) - 1 - start) + 1):
             fits = np.searchsorted(-lengths, -(start + length), "right")
             own = pieces[length - 1][starts[: min(active, fits)] + start]
             hit = np.flatnonzero(own != len(table) - 2)
-            share = table[own[hit], 0] * after[start + length, hit]
+            share = table[own[hit], 0] * GROWTH ** length * after[start + length, hit]
             after[start, hit] += share
             uses += np.bincount(own[hit], share * before[start, hit], len(table))
     return uses
@@ -133,8 +135,7 @@ def lower_case_pieces(vocabulary_path: str) -> tuple[str, ...]:
     """Pieces of the vocabulary that can occur in lower-case words."""
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary_path)
     pieces = (model.id_to_piece(i) for i in range(model.vocab_size()) if not model.is_control(i) and not model.is_byte(i))
-    return tuple(p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower()
-                 and (p == WORD_START or WORD.fullmatch(p.removeprefix(WORD_START))))
+    return tuple(p for p in pieces if p == p.lower() and (p == WORD_START or WORD.fullmatch(p.removeprefix(WORD_START))))
 
 
 def train(docs: DataFrame, pieces: tuple[str, ...], most: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
@@ -206,13 +207,13 @@ class Scorer:
             order = np.argsort(-np.fromiter(map(len, part), np.int64, len(part)), kind="stable")
             sums = forward(self.pieces.found(letters), self.table, starts, lengths)
             scores = np.empty((len(part), self.table.shape[1]))
-            scores[order] = np.log(sums[lengths, np.arange(len(part))])
+            scores[order] = np.log(sums[lengths, np.arange(len(part))]) - lengths[:, None] * np.log(GROWTH)
             self.scores = np.concatenate((self.scores, scores))
         lettered = [len(use) > 0 and any(map(str.isalpha, text)) for use, text in zip(uses, texts)]
         return np.array([self.scores[use].sum(axis=0) for use in uses]), np.array(lettered, bool)
 
 
-SCORERS: dict[int, Scorer] = {}
+SCORERS: dict[str, Scorer] = {}
 
 
 def identifier(spark: SparkSession, languages: list[str], pieces: tuple[str, ...], table: np.ndarray):
@@ -222,13 +223,13 @@ def identifier(spark: SparkSession, languages: list[str], pieces: tuple[str, ...
     languages being equally likely beforehand. A null text or one without a
     letter is ``und`` with score 0.
     """
-    shared = spark.sparkContext.broadcast((pieces, table))
+    shared, model = spark.sparkContext.broadcast((pieces, table)), uuid.uuid4().hex
 
     def identify(texts: pd.Series) -> pd.DataFrame:
-        if id(shared.value) not in SCORERS:
+        if model not in SCORERS:
             SCORERS.clear()
-            SCORERS[id(shared.value)] = Scorer(*shared.value)
-        sums, lettered = SCORERS[id(shared.value)].texts(texts.fillna(""))
+            SCORERS[model] = Scorer(*shared.value)
+        sums, lettered = SCORERS[model].texts(texts.fillna(""))
         if not len(texts) or not languages:
             return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
         best = sums.argmax(axis=1)
