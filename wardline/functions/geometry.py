@@ -81,6 +81,15 @@ def geojson_to_wkt(geometry: Column) -> Column:
             .when(kind == "MultiPolygon", F.concat(F.lit("MULTIPOLYGON "), body)))
 
 
+def wkt_to_geojson(wkt: Column) -> Column:
+    """GeoJSON geometry of a WKT Polygon or MultiPolygon with its numbers as written; NULL for other text."""
+    kind = F.upper(F.regexp_extract(wkt, _WKT_PATTERN, 1))
+    points = F.regexp_replace(F.regexp_extract(wkt, _WKT_PATTERN, 2), rf"({_NUMBER}(?:\s+{_NUMBER})+)", "[$1]")
+    body = F.translate(F.regexp_replace(points, rf"(?<=[0-9.])\s+(?=[-+0-9.])", ","), "()", "[]")
+    name = F.when(kind == "POLYGON", F.lit("Polygon")).when(kind == "MULTIPOLYGON", F.lit("MultiPolygon"))
+    return F.concat(F.lit('{"type": "'), name, F.lit('", "coordinates": '), body, F.lit("}"))
+
+
 POLYGON_TYPE = "array<array<array<double>>>"
 MULTIPOLYGON_TYPE = "array<array<array<array<double>>>>"
 _WKT_PATTERN = r"(?is)^\s*(POLYGON|MULTIPOLYGON)\s*(\(.*\))\s*$"

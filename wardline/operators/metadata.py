@@ -186,13 +186,15 @@ def build_metadata(pages: DataFrame, meta: DataFrame) -> DataFrame:
     return built.unionByName(manual)
 
 
-def metadata_document_lines(entries: DataFrame) -> DataFrame:
-    """The metadata document as JSON lines, one ``{"<key>": {...}}`` member per line.
+def metadata_document(entries: DataFrame) -> DataFrame:
+    """One row with the whole nested metadata document, from entry key to entry.
 
-    Concatenating the members of all lines gives the nested document.
+    The document is one value by nature; it grows with the number of races.
     """
     body = F.struct(F.col("year"), F.col("election_date").alias("date"), F.col("label"), F.col("races"))
-    return entries.select(F.to_json(F.create_map(F.col("entry_key"), body)).alias("value"))
+    member = F.to_json(F.create_map(F.col("entry_key"), body))
+    members = F.array_sort(F.collect_list(F.substring(member, F.lit(2), F.length(member) - 2)))
+    return entries.agg(F.concat(F.lit("{"), F.array_join(members, ",\n"), F.lit("}")).alias("value"))
 
 
 # --- hand corrections ----------------------------------------------------

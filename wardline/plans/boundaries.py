@@ -243,16 +243,20 @@ def results_with_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
         *RESULT_COLUMNS, "precinct_geometry_id", "valid_from_year", "geometry")
 
 
+def precinct_votes(rows: DataFrame) -> DataFrame:
+    """Votes and precinct totals per election, contest, precinct and option; rows without a precinct are left out."""
+    return (rows.where(F.col("precinct_id").isNotNull()).groupBy("election_id", "contest_id", "precinct_id", "option_name")
+            .agg(F.max("contest_name").alias("contest_name"), F.max("year").alias("year"),
+                 F.sum("option_votes").cast("bigint").alias("option_votes"),
+                 F.sum("total_votes").cast("bigint").alias("total_votes")))
+
+
 def contest_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes per election, contest, precinct and option with the boundary of the election's year.
 
     Votes are summed first and the geometry joins the much smaller result.
     """
-    rows = Archive(spark, tables_dir).result_rows().where(F.col("precinct_id").isNotNull())
-    sums = (rows.groupBy("election_id", "contest_id", "precinct_id", "option_name")
-            .agg(F.max("contest_name").alias("contest_name"), F.max("year").alias("year"),
-                 F.sum("option_votes").cast("bigint").alias("option_votes"),
-                 F.sum("total_votes").cast("bigint").alias("total_votes")))
+    sums = precinct_votes(Archive(spark, tables_dir).result_rows())
     stored = numbered_boundaries(Boundaries(spark, tables_dir))
     return attach_boundaries(sums, stored).select(
         "election_id", "contest_id", "contest_name", "year", "precinct_id", "option_name", "option_votes",
