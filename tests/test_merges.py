@@ -86,7 +86,7 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, odd, tmp_path,
                 break
             except Exception as error:
                 assert "Stopped" in str(error)
-    full = results.number_rows(Archive(spark, odd, lines=lines).result_rows()).select(*RESULT_COLUMNS).drop("result_id").persist()
+    full = results.numbered_rows(Archive(spark, odd, lines=lines)).select(*RESULT_COLUMNS).drop("result_id").persist()
     found = ingest.results().persist()
     assert found.count() == full.count() == found.select("result_id").distinct().count() > 0
     assert found.drop("result_id").exceptAll(full).count() == 0

@@ -210,3 +210,25 @@ def total_mismatches(option_rows: DataFrame) -> DataFrame:
     return (lines.where(~F.col("total_votes").cast("bigint").eqNullSafe(F.col("option_sum")))
             .select("election_id", "contest_id", "line_no", "precinct_id", "total_votes", "option_sum",
                     (F.col("total_votes") - F.col("option_sum")).cast("bigint").alias("difference")))
+
+
+def contest_dropoff(rows: DataFrame) -> DataFrame:
+    """Per precinct and contest of elections with turnout files: votes counted, ballots cast and the gap.
+
+    A line's total counts once, not once per option. ``ballots`` is NULL where
+    the turnout files don't have the precinct.
+    """
+    in_precinct = rows.where(F.col("precinct_id").isNotNull())
+    lines = in_precinct.where((F.col("kind") == RESULTS) & (F.col("option_position") == 0))
+    votes = (lines.groupBy("election_id", "contest_id", "precinct_id")
+             .agg(F.max("year").alias("year"), F.max("contest_name").alias("contest_name"),
+                  F.coalesce(F.sum("total_votes"), F.lit(0)).cast("bigint").alias("contest_votes")))
+    turnout = rows.where(F.col("kind") == TURNOUT)
+    ballots = (turnout.where((F.col("option_name") == "ballots") & F.col("precinct_id").isNotNull())
+               .groupBy("election_id", "precinct_id")
+               .agg(F.coalesce(F.sum("option_votes"), F.lit(0)).cast("bigint").alias("ballots")))
+    skipped = F.col("ballots") - F.col("contest_votes")
+    return (votes.join(turnout.select("election_id").distinct(), "election_id", "left_semi")
+            .join(ballots, ["election_id", "precinct_id"], "left")
+            .select("election_id", "year", "contest_id", "contest_name", "precinct_id", "contest_votes", "ballots",
+                    skipped.alias("skipped"), F.when(F.col("ballots") != 0, 100.0 * skipped / F.col("ballots")).alias("skipped_percent")))

@@ -88,21 +88,28 @@ class Archive:
             "precinct_id_idx", "ward_idx", "precinct_idx")
         return unpivot_lines(self.data_lines(files), keep=["path", "election_id", "contest_id", "kind"])
 
-    def result_rows(self) -> DataFrame:
-        """The rows of the results table without ``result_id``.
+    def result_files(self) -> DataFrame:
+        """One row per file of the results table, with its metadata and the places of its cells.
 
-        Metadata is joined per file, not per row: only files of elections in
-        the metadata are kept, labelled with year, date and contest name.
-        Extra columns ``path, source_delivery_id, kind, line_no,
-        option_position`` are kept for the views, reports and merges built on
-        these rows.
+        Only files of elections in the metadata are kept, labelled with year,
+        date and contest name.
         """
-        files = (self.loadable_files()
+        return (self.loadable_files()
                  .join(self.elections().select("election_id", "year", "election_date"), "election_id")
                  .join(self.races(), ["election_id", "contest_id"], "left")
                  .select("delivery_id", F.col("delivery_id").alias("source_delivery_id"), "path",
                          "election_id", "contest_id", "kind", "specs", "total_idx", "precinct_id_idx", "ward_idx", "precinct_idx", "year", "election_date",
                          "contest_name"))
-        keep = ["path", "source_delivery_id", "kind", "year", "election_date", "election_id", "contest_id",
+
+    def result_rows(self, files: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+        """The rows of the results table without ``result_id``.
+
+        Metadata is joined per file, not per row. Extra columns ``path,
+        source_delivery_id, kind, line_no, option_position`` are kept for the
+        views, reports and merges built on these rows. ``files`` stands in for
+        ``result_files``, with ``keep`` naming columns that it adds.
+        """
+        files = self.result_files() if files is None else files
+        keep = [*keep, "path", "source_delivery_id", "kind", "year", "election_date", "election_id", "contest_id",
                 "contest_name"]
         return unpivot_lines(self.data_lines(files), keep=keep)

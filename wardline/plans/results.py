@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.text import clean_percent, clean_vote_count
@@ -17,7 +17,7 @@ from wardline.operators.numbering import assign_consecutive_ids
 from wardline.operators.unpivot import count_fields, explode_cells, percent_fields
 from wardline.plans.archive import LINEAGE_COLUMNS, RESULT_COLUMNS, RESULT_ORDER, Archive
 from wardline.session import scratch_path
-from wardline.sources.deliveries import current_lines
+from wardline.sources.deliveries import current_lines, unique_lines
 from wardline.sources.versions import VersionedTable
 
 STORED_SCHEMA = ("result_id bigint, election_date string, election_id int, contest_id int, "
@@ -119,16 +119,45 @@ def turnout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the full load --------------------------------------------------------
 
-def number_rows(rows: DataFrame, start=1) -> DataFrame:
-    """Result rows with consecutive ``result_id`` values from ``start``, plus their lineage."""
-    return (assign_consecutive_ids(rows, RESULT_ORDER, "result_id", start=start)
-            .withColumn("delivery_id", F.col("source_delivery_id"))
-            .select(*STORED_COLUMNS))
+def file_offsets(files: DataFrame) -> DataFrame:
+    """Add ``offset``, the result rows of all files before each one, by election and contest.
+
+    Only one row per election meets in one task.
+    """
+    rows = F.col("line_count") * F.size("specs")
+    elections = files.groupBy("election_id").agg(F.sum(rows).alias("own")).select(
+        "election_id", (F.sum("own").over(Window.orderBy("election_id")) - F.col("own")).alias("before"))
+    in_election = Window.partitionBy("election_id").orderBy("contest_id")
+    return (files.join(elections, "election_id")
+            .withColumn("offset", F.col("before") + F.sum(rows).over(in_election) - rows).drop("before"))
+
+
+def numbered_rows(a: Archive, start: int = 1) -> DataFrame:
+    """Result rows with consecutive ``result_id`` values from ``start``, plus their lineage.
+
+    The order is election, contest, option, line. Where each contest has one
+    file and its lines count up from 1, a row's place follows from its file's
+    offset, its option and its line, so no row is sorted or moved. Otherwise the
+    rows are sorted.
+    """
+    counts = (unique_lines(a.lines().where("line_no <> 0"), ["delivery_id", "line_no"]).groupBy("delivery_id")
+              .agg(F.count(F.lit(1)).alias("line_count"), F.min("line_no").alias("first"), F.max("line_no").alias("last")))
+    staged = scratch_path(a.spark, "result-files")
+    a.result_files().join(counts, "delivery_id").write.parquet(staged)
+    files = a.spark.read.parquet(staged)
+    shared = files.groupBy("election_id", "contest_id").count().where("count > 1")
+    if files.where("first <> 1 or last <> line_count").isEmpty() and shared.isEmpty():
+        place = F.col("offset") + F.col("option_position") * F.col("line_count") + F.col("line_no") - 1
+        rows = (a.result_rows(file_offsets(files), ("offset", "line_count"))
+                .withColumn("result_id", (F.lit(start) + place).cast("bigint")))
+    else:
+        rows = assign_consecutive_ids(a.result_rows(files), RESULT_ORDER, "result_id", start=start)
+    return rows.withColumn("delivery_id", F.col("source_delivery_id")).select(*STORED_COLUMNS)
 
 
 def numbered_results(a: Archive) -> DataFrame:
     """The results table with consecutive ``result_id`` values, not yet written."""
-    return number_rows(a.result_rows()).select(*RESULT_COLUMNS)
+    return numbered_rows(a).select(*RESULT_COLUMNS)
 
 
 def results_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -173,7 +202,7 @@ def run_results_load(spark: SparkSession, tables_dir: str, output_path: str) ->
 def load_results_from(a: Archive, output_path: str) -> ResultsLoad:
     """Load the results of an archive (possibly over part of its log) into ``output_path``."""
     table = results_table(a.spark, output_path)
-    table.publish(number_rows(a.result_rows()))
+    table.publish(numbered_rows(a))
     return ResultsLoad(table.read().select(*RESULT_COLUMNS), rejected_files(a), unlisted_election_report(a), output_path)
 
 

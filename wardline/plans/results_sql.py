@@ -373,6 +373,24 @@ SELECT election_id, year, ward_number, registered, ballots,
 FROM sums
 """
 
+CONTEST_DROPOFF_SQL = RESULTS_BASE_CTE + """
+, cast_ballots AS (
+    SELECT election_id, precinct_id, CAST(coalesce(sum(option_votes), 0) AS BIGINT) AS ballots
+    FROM results WHERE kind = 'turnout' AND option_name = 'ballots' GROUP BY ALL
+), lines AS (
+    SELECT DISTINCT election_id, year, contest_id, contest_name, precinct_id, path, line_no, total_votes
+    FROM results WHERE kind = 'results' AND precinct_id IS NOT NULL
+        AND election_id IN (SELECT election_id FROM cast_ballots)
+), votes AS (
+    SELECT election_id, year, contest_id, contest_name, precinct_id,
+           CAST(coalesce(sum(total_votes), 0) AS BIGINT) AS contest_votes
+    FROM lines GROUP BY ALL)
+SELECT election_id, year, contest_id, contest_name, precinct_id, contest_votes, ballots,
+       ballots - contest_votes AS skipped,
+       CASE WHEN ballots <> 0 THEN 100.0 * (ballots - contest_votes) / ballots END AS skipped_percent
+FROM votes LEFT JOIN cast_ballots USING (election_id, precinct_id)
+"""
+
 CONTEST_LEADERS_SQL = CONTEST_TOTALS_SQL.replace("""SELECT election_id, contest_id, contest_name, option_name, votes,
        CASE WHEN""", """, shares AS (SELECT election_id, contest_id, contest_name, option_name, votes,
        CASE WHEN""").rstrip().rstrip("\\n") + """)
@@ -555,6 +573,7 @@ REFERENCE_SQL = {
     "metadata_profile": METADATA_PROFILE_SQL,
     "parsed_election_labels": PARSED_ELECTION_LABELS_SQL,
     "election_vintages": ELECTION_VINTAGES_SQL,
+    "contest_dropoff": CONTEST_DROPOFF_SQL,
     "ward_contest_margins": WARD_CONTEST_MARGINS_SQL,
     "rejected_contest_files": REJECTED_CONTEST_FILES_SQL,
 }

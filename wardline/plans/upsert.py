@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.plans.archive import RESULT_COLUMNS, Archive
-from wardline.plans.results import STORED_COLUMNS, number_rows, results_table
+from wardline.plans.results import STORED_COLUMNS, numbered_rows, results_table
 from wardline.session import scratch_path
 from wardline.sources import tables as t
 from wardline.sources.deliveries import latest_deliveries
@@ -80,7 +80,7 @@ def merge_lines(tables_dir: str, table: VersionedTable, all_lines: DataFrame, ne
     current = all_lines.join(affected, ["path", "delivery_id"], "left_semi")
 
     def new_rows_of(start: int) -> DataFrame:
-        return number_rows(Archive(table.spark, tables_dir, lines=current).result_rows(), start)
+        return numbered_rows(Archive(table.spark, tables_dir, lines=current), start)
 
     return replace_file_rows(table, affected, new_rows_of)
 
@@ -92,7 +92,7 @@ def upsert_since(spark: SparkSession, tables_dir: str, cutoff: dt.datetime, tabl
     at = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     earlier = lines.where(F.col("received_at") < at)
     table = results_table(spark, table_path)
-    table.publish(number_rows(Archive(spark, tables_dir, lines=earlier).result_rows()))
+    table.publish(numbered_rows(Archive(spark, tables_dir, lines=earlier)))
     return merge_lines(tables_dir, table, lines, lines.where(F.col("received_at") >= at))
 
 

@@ -194,3 +194,8 @@ def redelivered_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (previous.join(current, ["path", "line_no"], "full_outer")
             .where(~F.col("previous_line").eqNullSafe(F.col("current_line")))
             .select("path", "line_no", "previous_line", "current_line"))
+
+
+def contest_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ballots cast in each precinct beside the votes counted in each contest."""
+    return v.contest_dropoff(Archive(spark, tables_dir).result_rows())
