@@ -162,6 +162,15 @@ def test_unlabelled_documents_stay_in_the_corpus(spark):
     assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()} == {0, 1}
 
 
+def test_missing_languages_are_filled(spark):
+    texts = {"aa": "the cat and the dog with this house", "bb": "der hund und die katze mit dem haus"}
+    rows = [(i, lang, texts[lang]) for i in range(40) for lang in texts]
+    rows += [(100, None, "the house and this dog"), (101, None, "das haus und der hund"), (102, "cc", "the cat"), (103, None, "12")]
+    docs = table(spark, rows, "doc_id long, lang string, text string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identified(spark, docs, "").collect() if r.doc_id >= 100}
+    assert found == {100: "aa", 101: "bb", 102: "cc"}
+
+
 def test_secrets_in_wrapped_glued_and_large_base64():
     # The secret and the random filler are made up for the test.
     secret = "token=abcdefgh12345"
