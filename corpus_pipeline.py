@@ -16,13 +16,16 @@ from wardline.sources.tables import table_path
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told because their text holds no letter.
+    """Fill missing languages, and drop documents whose language can't be told as their text holds no letter.
 
-    Without labelled documents no language is learned and none can be told, so
-    every text with a letter stays.
+    Without labelled documents no language is learned: every text with a letter
+    then stays, and its language stays missing.
     """
     identify = language_id.trained_identifier(spark, docs)
-    return docs.filter((identify(F.col("text"))["lang"] != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    told = F.nullif(F.col("told.lang"), F.lit(language_id.UNKNOWN))
+    found = docs.select(F.struct(*docs.columns).alias("doc"), identify(F.col("text")).alias("told"))
+    kept = found.filter(told.isNotNull() | F.col("doc.text").rlike(r"\p{L}"))
+    return kept.select(*(F.coalesce("doc.lang", told).alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
