@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -57,6 +58,18 @@ def test_chat_windows_restore_turns_and_teach_each_answer_once(spark):
         assert found[conv].taught == [text for role, text in own if role == "assistant"]
 
 
+def test_a_very_long_conversation_is_formatted(spark):
+    # Made-up turns; texts are long enough that copies of the whole conversation would not fit.
+    count = 30_000
+    turns = spark.range(count).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"),
+                                      F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"),
+                                      F.concat(F.col("id").cast("string"), F.repeat(F.lit(" word"), 80)).alias("text"))
+    row = chat_windows.conversation_digests(turns).first()
+    taught = "".join(f"{i}" + " word" * 80 for i in range(1, count, 2))
+    assert (row.n_turns, row.loss_chars) == (count, len(taught))
+    assert row.loss_sha256 == hashlib.sha256(taught.encode()).hexdigest()
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>t</title></head><body><header>Top</header><div class='user comments'><p>hi</div>"
             "<main><h1>T &amp; x</h1><p>a<b>b</b> c<br>d<ul><li>one<li>two</ul><aside>no</aside>tail</main></body>")

@@ -55,8 +55,19 @@ def span_starts(turns: Column, budget: int, repeated: Column) -> Column:
     return F.aggregate(turns, first, add, lambda state: state["starts"])
 
 
-def total(turns: Column, field: str) -> Column:
-    return F.aggregate(turns, F.lit(0).cast("long"), lambda sum_, turn: sum_ + turn[field])
+def window_turns(starts: Column, size: Column, history_turns: int) -> Column:
+    """The turns that each window may hold, as (window, start, place), from the places that open windows.
+
+    These are the window's own turns, the ``history_turns`` before them and, in
+    all windows but the first, the conversation's first turn.
+    """
+    def held(start: Column, window: Column) -> Column:
+        last = F.coalesce(F.get(starts, window + 1) - 1, size)
+        near = F.sequence(F.greatest(start - history_turns, F.lit(1)), last)
+        return F.transform(F.array_union(F.array(F.lit(1)), near), lambda place: F.struct(
+            window.alias("window"), start.alias("start"), place.alias("place")))
+
+    return F.flatten(F.transform(starts, held))
 
 
 def formatted_windows(turns: DataFrame, budget: int = BUDGET, history_turns: int = HISTORY_TURNS) -> DataFrame:
@@ -66,7 +77,8 @@ def formatted_windows(turns: DataFrame, budget: int = BUDGET, history_turns: int
     rows that share a turn number follow each other by role and text. A null
     conv_id is a conversation of its own. No turn is ever cut: one that is
     larger than the budget fills a window alone. ``loss_spans`` are (start,
-    length) in characters of the window's text.
+    length) in characters of the window's text. Only turn sizes are gathered by
+    conversation; texts meet by window.
     """
     order = W.partitionBy("conv_id").orderBy("turn", "role", "text")
     lines = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
@@ -74,32 +86,32 @@ def formatted_windows(turns: DataFrame, budget: int = BUDGET, history_turns: int
              .withColumns({"head": F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)),
                            "body": escaped(F.col("text"))})
              .withColumns({"line": F.concat("head", "body", F.lit(END)), "place": F.row_number().over(order)})
-             .withColumn("tokens", token_estimate(F.col("line")))
-             .withColumns({"total": F.sum("tokens").over(order.rowsBetween(W.unboundedPreceding, 0)),
-                           "width": F.length("line").cast("long")})
-             .withColumn("at", F.sum("width").over(order.rowsBetween(W.unboundedPreceding, 0)) - F.col("width")))
-    turn = F.struct("place", "line", "tokens", "total", "width", "at", (F.col("role") == "assistant").alias("taught"),
-                    (F.col("role") == "system").alias("system"), F.length("head").alias("text_from"),
-                    F.length("body").alias("text_length"))
-    talks = lines.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    opening = F.filter(F.slice("turns", 1, 1), lambda t: t["system"])
+             .withColumn("tokens", token_estimate(F.col("line"))))
+    sizes = (lines.withColumn("total", F.sum("tokens").over(order.rowsBetween(W.unboundedPreceding, 0)))
+             .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", "tokens", "total"))).alias("sizes"),
+                                     F.coalesce(F.sum(F.when((F.col("place") == 1) & (F.col("role") == "system"), F.col("tokens"))),
+                                                F.lit(0)).alias("opening")))
     longest = budget // HISTORY_SHARE // max(history_turns, 1)
-    starts = span_starts(F.col("turns"), budget, total(F.col("opening"), "tokens") + history_turns * longest)
-    spans = (talks.withColumn("opening", opening).withColumn("starts", starts)
-             .select("*", F.posexplode("starts").alias("window", "start"))
-             .withColumn("next", F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns") + 1))
-             .withColumn("recent", F.greatest(F.col("start") - history_turns, F.size("opening") + 1))
-             .withColumn("history", F.filter(
-                 F.slice("turns", "recent", F.greatest(F.col("start") - F.col("recent"), F.lit(0))),
-                 lambda t: t["tokens"] <= longest))
-             .withColumn("front", F.when(F.col("window") > 0, F.concat("opening", "history")).otherwise(F.col("history")))
-             .withColumn("span", F.slice("turns", F.col("start"), F.col("next") - F.col("start"))))
-    shift = total(F.col("front"), "width") - F.get("span", F.lit(0))["at"]
-    taught = F.transform(F.filter("span", lambda t: t["taught"]), lambda t: F.struct(
-        (t["at"] + F.col("shift") + t["text_from"]).cast("int").alias("start"), t["text_length"].alias("length")))
-    return spans.withColumn("shift", shift).select(
-        "conv_id", "window", F.array_join(F.transform(F.concat("front", "span"), lambda t: t["line"]), "").alias("text"),
-        F.size("front").alias("repeated_turns"), taught.alias("loss_spans"))
+    starts = span_starts(F.col("sizes"), budget, F.col("opening") + history_turns * longest)
+    held = (sizes.withColumn("starts", starts)
+            .select(F.col("conv_id").alias("talk"), F.inline(window_turns(F.col("starts"), F.size("sizes"), history_turns))))
+    own = F.col("place") >= F.col("start")
+    repeated = ((F.col("place") == 1) & (F.col("role") == "system")) | (
+        (F.col("place") >= F.col("start") - history_turns) & (F.col("tokens") <= longest))
+    turn = F.struct("place", "line", F.length("line").alias("width"), (own & (F.col("role") == "assistant")).alias("taught"),
+                    (~own).alias("repeated"), F.length("head").alias("text_from"), F.length("body").alias("length"))
+    windows = (lines.join(held.withColumnRenamed("place", "at"), F.col("conv_id").eqNullSafe(F.col("talk")) & (F.col("place") == F.col("at")))
+               .filter(own | repeated).groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
+
+    def add(state: Column, turn: Column) -> Column:
+        span = F.struct((state["at"] + turn["text_from"]).alias("start"), turn["length"].alias("length"))
+        return F.struct((state["at"] + turn["width"]).alias("at"),
+                        F.when(turn["taught"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
+    return windows.select("conv_id", "window", F.array_join("turns.line", "").alias("text"),
+                          F.size(F.filter("turns", lambda t: t["repeated"])).alias("repeated_turns"),
+                          F.aggregate("turns", first, add, lambda state: state["spans"]).alias("loss_spans"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
