@@ -40,7 +40,7 @@ def letter_share(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataFrame:
     """Words to take from each source.
 
-    ``sizes`` has one row per source: source, source_size, n_docs. The sources
+    ``sizes`` has one row per source: source, source_size, n_docs, lowest. The sources
     in code point order, null last, weigh ``weights``, repeating. A target
     stops at ``most`` times its source's size, and the excess goes to the
     others by weight.
@@ -58,7 +58,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most: int) -> DataF
             / (F.col("weights") - F.coalesce(F.sum("weight").over(before), F.lit(0))))
     rated = ranked.withColumn("rate", rate).withColumn("full", F.col("cap") <= F.col("weight") * F.col("rate"))
     shared = F.max(F.when(~F.col("full"), F.col("rate"))).over(everything)
-    return rated.select("source", "source_size", "n_docs",
+    return rated.select("source", "source_size", "n_docs", "lowest",
                         F.when(F.col("full"), F.col("cap")).otherwise(F.col("weight") * shared)
                         .cast("double").alias("target"))
 
@@ -76,13 +76,16 @@ def mixed(docs: DataFrame, size: Column, quality: Column, weights: Sequence[int]
     slim = docs.select("doc_id", "source", row_locator(docs).alias("locator"), size.alias("size"),
                        quality.alias("quality")).checkpoint()
     sources = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                                        F.count("*").alias("n_docs")), weights, most)
+                                                        F.count("*").alias("n_docs"),
+                                                        F.min("quality").alias("lowest")), weights, most)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + 0.5) / float(1 << 53)
     ranges = F.ceil(F.sqrt("n_docs"))
     keyed = (slim.join(sources.withColumnRenamed("source", "mixed_source"),
                        F.col("source").eqNullSafe(F.col("mixed_source"))).drop("mixed_source")
              .withColumn("key", -F.log(draw) / F.col("quality"))
-             .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges)))
+             # By the lowest quality of the source, keys fill all ranges: none gets more than its
+             # even share times the ratio of the highest quality to the lowest.
+             .withColumn("range", F.floor((1 - F.exp(-F.col("key") * F.col("lowest"))) * ranges)))
     by_range = W.partitionBy("source").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
     starts = (keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
               .select(F.col("source").alias("range_source"), F.col("range").alias("range_no"),
