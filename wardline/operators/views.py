@@ -232,3 +232,29 @@ def contest_dropoff(rows: DataFrame) -> DataFrame:
             .join(ballots, ["election_id", "precinct_id"], "left")
             .select("election_id", "year", "contest_id", "contest_name", "precinct_id", "contest_votes", "ballots",
                     skipped.alias("skipped"), F.when(F.col("ballots") != 0, 100.0 * skipped / F.col("ballots")).alias("skipped_percent")))
+
+
+def office_words(contest_name: Column) -> Column:
+    """What an office is called, whatever the order of words, case, punctuation and party mark."""
+    name = F.regexp_replace(contest_name, r"-\s*(DEM|REP|LIB|GRN)\s*$", "")
+    return F.array_join(F.array_sort(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))), " ")
+
+
+def office_history(leaders: DataFrame, days: DataFrame) -> DataFrame:
+    """Each named contest's office and leader, with the leaders of the office's previous contests.
+
+    ``leaders`` is ``contest_leaders``; ``days`` has ``election_id`` and
+    ``election_date``. Contests without a readable date have no previous ones
+    and are none.
+    """
+    contests = (leaders.where(F.col("contest_name").isNotNull()).join(days, "election_id", "left")
+                .withColumn("office", office_words(F.col("contest_name"))))
+    held = F.struct("election_id", "contest_id", "leader")
+    by_day = (contests.where(F.col("election_date").isNotNull()).groupBy("office", "election_date")
+              .agg(F.array_sort(F.collect_list(held))["leader"].alias("leaders")))
+    earlier = Window.partitionBy("office").orderBy("election_date")
+    previous = by_day.select("office", "election_date", F.lag("election_date").over(earlier).alias("previous_date"),
+                             F.lag("leaders").over(earlier).alias("previous_leaders"))
+    return contests.join(previous, ["office", "election_date"], "left").select(
+        "office", "election_id", "contest_id", "election_date", "leader", F.col("leader_votes").alias("votes"),
+        "previous_date", "previous_leaders")

@@ -199,3 +199,10 @@ def redelivered_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contest_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ballots cast in each precinct beside the votes counted in each contest."""
     return v.contest_dropoff(Archive(spark, tables_dir).result_rows())
+
+
+def office_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contest with the leaders of the same office's previous election day."""
+    a = Archive(spark, tables_dir)
+    days = a.elections().select("election_id", _election_day(F.col("election_date")).alias("election_date"))
+    return v.office_history(v.contest_leaders(v.contest_totals(a.result_rows())), days)
