@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.files import documents, table
@@ -36,6 +37,24 @@ def test_exact_dedup_remembers_earlier_arrivals(spark):
     assert sorted((r.keeper.doc_id, r.copies) for r in state.collect()) == [(2, 1), (9, 2)]
 
 
+def test_exact_dedup_adds_a_row_once(spark):
+    folder = scratch_path(spark, "dedup-test")
+    docs = documents(spark, ODD)
+    for _ in range(2):
+        state = exact_dedup.add_arrivals(spark, docs, folder)
+        assert sorted(r.copies for r in state.collect()) == [1, 2, 4]
+
+
+def test_exact_dedup_compares_texts_of_earlier_calls(spark, monkeypatch):
+    folder = scratch_path(spark, "dedup-test")
+    # Every text gets the same digest, as in a clash.
+    monkeypatch.setattr(exact_dedup, "digest", lambda text: F.unhex(F.sha2(F.substring(text, 1, 0), 256)))
+    exact_dedup.add_arrivals(spark, documents(spark, [(1, "x"), (2, "x")]), folder)
+    exact_dedup.add_arrivals(spark, documents(spark, [(3, "x")]), folder)
+    with pytest.raises(ValueError, match="share the SHA-256 digest"):
+        exact_dedup.add_arrivals(spark, documents(spark, [(4, "y")]), folder)
+
+
 def test_mix_meets_targets_and_agrees_on_reruns(spark):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randint(0, 9), source) for i, source in enumerate(["a"] * 600 + ["b"] * 60 + [None] * 300)]

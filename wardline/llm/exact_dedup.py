@@ -4,11 +4,16 @@ Every text's digest is streamed into a state store on disk (RocksDB). Per
 digest the state keeps, without expiry, the largest stable identifier seen, the
 locator of that row's content and the number of rows. Calling the operator
 again with the same folder continues from the stored state, so later arrivals
-are compared with everything before them.
+are compared with everything before them. A row that was added before is known
+by its digest and locator, so a repeated call adds nothing, and a call after a
+stop completes the one that was cut off.
 
 A digest that several rows share counts as a hit only if all its texts hold the
 same bytes. Texts are compared by their minimum and maximum per digest: each
 map task passes on at most two texts of a group, however large the group is.
+Where a digest was seen in an earlier call, the text of one earlier row is read
+again through its locator and takes part. So the files of earlier rows must
+stay where they are; they are Parquet files with a column ``text``.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.locators import row_locator, wrapped
+from wardline.llm.staging import stored
 from wardline.session import scratch_path
 from wardline.sources.tables import table_path
 
@@ -57,9 +63,30 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(content(text), 256))
 
 
-def compare_bytes(docs: DataFrame) -> None:
+def digested_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(digest(F.col("text")).alias("digest"), content(F.col("text")).alias("text"))
+
+
+def earlier_texts(docs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Digest and text of one row of ``earlier`` for each digest that occurs in ``docs`` again.
+
+    Only the names of the files that hold those rows pass through the driver.
+    """
+    spark = docs.sparkSession
+    again = docs.select(digest(F.col("text")).alias("digest")).distinct()
+    hits = stored(earlier.join(again, "digest", "left_semi").groupBy("digest")
+                  .agg(F.max(F.struct("file", "row")).alias("locator")))
+    path = F.url_decode(F.replace("locator.file", F.lit("+"), F.lit("%2B")))
+    files = [row[0] for row in hits.select(path).distinct().collect()]
+    if not files:
+        return hits.select("digest", F.lit("").alias("text"))
+    texts = spark.read.schema("text string").parquet(*files)
+    return (texts.select(content(F.col("text")).alias("text"), row_locator(texts).alias("locator"))
+            .join(hits, "locator").select("digest", "text"))
+
+
+def compare_bytes(texts: DataFrame) -> None:
     """Fail if two texts with one digest differ, so that no text is dropped for another's sake."""
-    texts = docs.select(digest(F.col("text")).alias("digest"), content(F.col("text")).alias("text"))
     differing = (texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
                  .filter("low <> high").select(F.hex("digest")).head())
     if differing:
@@ -73,9 +100,17 @@ def add_arrivals(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     largest doc_id is the keeper; among rows that share it, the last locator.
     A null doc_id is smaller than any other, and a null text equals an empty one.
     """
-    compare_bytes(docs)
-    (docs.select(digest(F.col("text")).alias("digest"), "doc_id", row_locator(docs).alias("at"))
-     .select("digest", "doc_id", "at.file", "at.row").write.mode("append").parquet(f"{folder}/arrivals"))
+    rows = (docs.select(digest(F.col("text")).alias("digest"), "doc_id", row_locator(docs).alias("at"))
+            .select("digest", "doc_id", "at.file", "at.row"))
+    texts = digested_texts(docs)
+    # An empty part makes the folder, so that the first call can read it too.
+    rows.limit(0).write.mode("append").parquet(f"{folder}/arrivals")
+    earlier = spark.read.schema(ARRIVALS).parquet(f"{folder}/arrivals")
+    if not earlier.isEmpty():
+        texts = texts.unionByName(earlier_texts(docs, earlier))
+        rows = rows.join(earlier, ["digest", "file", "row"], "left_anti").select("digest", "doc_id", "file", "row")
+    compare_bytes(texts)
+    rows.write.mode("append").parquet(f"{folder}/arrivals")
     with _settings(spark, STATE_SETTINGS):
         arrivals = spark.readStream.schema(ARRIVALS).parquet(f"{folder}/arrivals")
         seen = arrivals.groupBy("digest").agg(F.max(F.struct("doc_id", "file", "row")).alias("keeper"),
