@@ -51,12 +51,15 @@ def boundary_id_fields(features: DataFrame) -> DataFrame:
                            F.when(choice.isNull(), F.lit(REJECTED)).otherwise(F.lit(OK)).alias("status"))
 
 
+def named_id(props: Column, id_field: Column) -> Column:
+    """The text of the property that a file's ID is in; NULL where no property is known."""
+    return (F.when(id_field == WARD_PRECINCT, precinct_key(props.getItem("ward"), props.getItem("precinct")))
+            .otherwise(F.element_at(props, id_field)))
+
+
 def raw_ids(features: DataFrame, fields: DataFrame) -> DataFrame:
     """Features of accepted files with ``raw_id``: the chosen property's text."""
-    props = F.col("properties")
-    raw = (F.when(F.col("id_field") == WARD_PRECINCT,
-                  precinct_key(props.getItem("ward"), props.getItem("precinct")))
-           .otherwise(F.element_at(props, F.col("id_field"))))
+    raw = named_id(F.col("properties"), F.col("id_field"))
     return (features.join(fields.where(F.col("status") == OK).select("file_path", "id_field"), "file_path")
             .withColumn("raw_id", raw))
 
