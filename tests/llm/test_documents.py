@@ -209,3 +209,16 @@ def test_secrets_in_wrapped_glued_and_large_base64():
         assert secret_scan.secrets(path + coded)[1] == [(len(path), len(path + coded), "assign")]
     large = base64.b64encode(zlib.compress(b". " * (34 << 20) + secret.encode() + b" .")).decode()
     assert secret_scan.secrets(large)[1] == [(0, len(large), "assign")]
+
+
+def test_secrets_behind_encoded_runs_too_long_to_hold(monkeypatch):
+    # The secrets and the random filler are made up for the test.
+    monkeypatch.setattr(secret_scan, "LARGEST_LAYER", 1 << 16)
+    monkeypatch.setattr(secret_scan, "BLOCK", 1 << 13)
+    filler = random.Random(7).randbytes(150_000).hex(" ", 3)
+    for ending in ("", " and more. " * 3000):
+        for inner in (zlib.compress(f"{filler} token=abcdefgh12345 .".encode()), f"{filler} token=abcdefgh12345 .".encode()):
+            run = base64.b64encode(inner).decode()
+            assert len(run) > 3 * secret_scan.LARGEST_LAYER
+            layer = base64.b64encode(zlib.compress(f"{'. ' * 9000}/path/{run}{ending}".encode())).decode()
+            assert secret_scan.secrets(f"see {layer}")[1] == [(4, 4 + len(layer), "assign")]

@@ -14,7 +14,8 @@ import base64
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from hashlib import blake2b
 from itertools import accumulate, chain
 from typing import NamedTuple
@@ -53,12 +54,17 @@ PACKED_START = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 #: A compressed layer that unpacks to more than this is scanned in blocks.
 LARGEST_LAYER = 1 << 26
 BLOCK = 1 << 22
-#: Blocks share at least so many bytes, and any encoded run that the first one's end would cut.
+#: Blocks share at least so many bytes, and any encoded run of up to LARGEST_LAYER that the first one's end would cut.
 OVERLAP = 1 << 10
 ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
+#: The URL-safe letters of base64 as standard ones, and all bytes that stand for nothing.
+STANDARD_BASE64 = bytes.maketrans(b"-_", b"+/")
+NOT_BASE64 = b"=%\\\r\n"
 
 FOUND = "base string, spans string, n_assign long, n_access long, n_hex long"
 Span = tuple[int, int, str]
+#: Starts a stream of bytes anew at each call.
+Stream = Callable[[], Iterator[bytes]]
 
 
 class Layer(NamedTuple):
@@ -112,19 +118,86 @@ def unpacked_blocks(packed: Iterator[bytes]) -> Iterator[bytes]:
         return
 
 
-def large_texts(data: bytes) -> Iterator[str]:
-    """Text in packed data that is too large to hold, in overlapping blocks."""
-    blocks = unpacked_blocks(iter([data]))
-    while (first := next(blocks, b"")).startswith(COMPRESSED):
-        blocks = unpacked_blocks(chain([first], blocks))
+def between(blocks: Iterator[bytes], start: int, end: int | None) -> Iterator[bytes]:
+    """The bytes of a stream from ``start`` to ``end``, or to its last."""
+    place = 0
+    for block in blocks:
+        if end is not None and place >= end:
+            return
+        if part := block[max(0, start - place) : None if end is None else end - place]:
+            yield part
+        place += len(block)
+
+
+def base64_blocks(blocks: Iterator[bytes], shift: int) -> Iterator[bytes]:
+    """A base64 run of any length decoded from its character ``shift`` on; line ends don't count."""
     rest = b""
-    for block in chain([first], blocks):
-        block = rest + block
+    for block in blocks:
+        body = rest + block.translate(STANDARD_BASE64, NOT_BASE64)
+        skipped = min(shift, len(body))
+        shift -= skipped
+        cut = skipped + (len(body) - skipped) // 4 * 4
+        yield base64.b64decode(body[skipped:cut])
+        rest = body[cut:]
+    yield decoded(rest.decode())
+
+
+def run_texts(source: Stream) -> Iterator[str]:
+    """Text in a base64 run that is too long to hold, plain or packed, wherever it starts."""
+    for shift in range(4):
+        data = partial(lambda shift: base64_blocks(source(), shift), shift)
+        yield from large_texts(data)
+        rest, place = b"", 0
+        for block in chain(data(), [b""]):
+            last, block = not block, rest + block
+            # A start needs some bytes behind it to tell packed data from chance.
+            ready = len(block) if last else max(0, len(block) - OVERLAP)
+            at = 0
+            while (match := PACKED_START.search(block, at)) and match.start() < ready:
+                at = match.start() + 1
+                unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+                try:
+                    unpacker.decompress(memoryview(block)[match.start():], BLOCK)
+                except zlib.error:
+                    continue
+                yield from packed_texts(partial(between_anew, data, place + match.start()))
+            rest, place = block[ready:], place + ready
+
+
+def between_anew(source: Stream, start: int) -> Iterator[bytes]:
+    return between(source(), start, None)
+
+
+def packed_texts(source: Stream) -> Iterator[str]:
+    """Text in packed data that is too large to hold, unpacked as often as needed."""
+    def inner() -> Iterator[bytes]:
+        return unpacked_blocks(source())
+
+    yield from (packed_texts if next(inner(), b"").startswith(COMPRESSED) else large_texts)(inner)
+
+
+def large_texts(source: Stream) -> Iterator[str]:
+    """Text in a stream that is too large to hold, in overlapping blocks.
+
+    An encoded run stays whole in one block. A run too long for that is read
+    from the stream again once its end is known, and decoded bit by bit.
+    """
+    rest, place, run = b"", 0, None
+    for new in source():
+        block = rest + new
         yield from (m[0].decode() for m in READABLE_BYTES.finditer(block) if len(m[0]) >= SHORTEST_TEXT)
         cut = len(block.rstrip(ENCODED))
-        rest = block[max(0, min(cut, len(block) - OVERLAP)):]
-        if len(rest) > LARGEST_LAYER:
-            rest = rest[-OVERLAP:]
+        if run is not None and cut > len(rest):
+            yield from run_texts(partial(lambda a, b: between(source(), a, b), run,
+                                         place + len(block) - len(new.lstrip(ENCODED))))
+            run = None
+        kept = max(0, min(cut, len(block) - OVERLAP))
+        if run is not None or len(block) - kept > LARGEST_LAYER:
+            run = place + cut if run is None else run
+            kept = max(0, len(block) - OVERLAP)
+        rest, place = block[kept:], place + kept
+    if run is not None:
+        yield from run_texts(partial(between_anew, source, run))
 
 
 def readable(data: bytes) -> Iterator[str]:
@@ -134,7 +207,7 @@ def readable(data: bytes) -> Iterator[str]:
         inner, length = unpacked(data)
         if inner is None:
             if length:
-                yield from large_texts(data)
+                yield from packed_texts(lambda: iter([data]))
                 return
             break
         seen.add(data)
