@@ -35,12 +35,13 @@ VERSIONS = "version int, folder string"
 
 
 def keyed_files(a: Archive) -> tuple[DataFrame, DataFrame]:
-    """The result files with ``file_key`` and ``option_keys``, and the table of options.
+    """The result files that have data lines, with ``file_key`` and ``option_keys``, and the table of options.
 
     Options are numbered once per contest and exact name. Each file carries
     the keys of its own options in header order, so no vote has to look up its key.
     """
-    files = assign_consecutive_ids(a.result_files(), ["election_id", "contest_id", "path"], "file_key")
+    filled = a.lines().where("line_no <> 0").select("delivery_id").distinct()
+    files = assign_consecutive_ids(a.result_files().join(filled, "delivery_id", "left_semi"), ["election_id", "contest_id", "path"], "file_key")
     names = files.select("file_key", "election_id", "contest_id", F.inline("specs"))
     contest_option = ["election_id", "contest_id", "option_name"]
     options = assign_consecutive_ids(names.select(*contest_option).distinct(), contest_option, "option_key")
