@@ -117,3 +117,16 @@ def test_a_stop_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
         with pytest.raises(Stopped):
             table.publish(table.read().withColumn("v", F.lit("b")))
     assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+
+
+def test_publishing_reads_no_row_again(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "year int, v string", "year")
+    rows = spark.createDataFrame([(2001, "a"), (None, "b")], "year int, v string")
+    spark.sparkContext.setJobGroup("publish", "one job for the rows, one for the list")
+    try:
+        table.publish(rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("publish")) == 2
+    assert {value: folder.split("/")[1] for value, folder in table.folders()[1].items()} == {
+        2001: "year=2001", None: "year=__HIVE_DEFAULT_PARTITION__"}
