@@ -66,3 +66,11 @@ def test_property_maps_keep_nested_values_and_the_last_repeat(spark):
     frame = spark.createDataFrame([(d,) for d in docs], "doc string").select(json_object_as_text_map(F.col("doc")).alias("m"))
     assert [r.m for r in frame.collect()] == [
         {"a": '{"b": 1}', "c": "2"}, {"a": '[1, {"x": "}"}]', "n": "1.50", "s": 'q"é', "z": None, "t": "true"}, {"b": "2", "a": "3"}, {}]
+
+
+def test_file_names_are_cut_without_a_pattern(spark):
+    """A pattern over the whole address costs more than the line itself."""
+    files = spark.createDataFrame([("file:/a/b/7/6%20%C3%A9+.csv",), ("s3://b/7/5.csv",)], "address string")
+    names = files.select(folders.short_name(F.col("address")).alias("name"))
+    assert [row.name for row in names.collect()] == ["7/6 é+.csv", "7/5.csv"]
+    assert "regexp" not in names._jdf.queryExecution().analyzed().toString()
