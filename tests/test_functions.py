@@ -15,7 +15,8 @@ def one(spark, expr, value, schema="x string"):
 
 
 @pytest.mark.parametrize("raw, clean", [("1,234", 1), ("-5", 5), ("12.7", 12), ("n/a", 0), (None, 0),
-                                        ("9999999999", None), (" 17 ", 17), ("", 0)])
+                                        ("9999999999", None), (" 17 ", 17), ("", 0), (".5", 5), ("-.5", 5), ("+7", 7), ("-0", 0),
+                                        ("007", 7), ("12.", 12), ("1e3", 1), ("3 4", 3)])
 def test_vote_digit_rule(spark, raw, clean):
     assert one(spark, text.clean_vote_count, raw) == clean
 
@@ -26,6 +27,12 @@ def test_percent_rule(spark, raw, clean):
     assert one(spark, text.clean_percent, raw) == clean
 
 
+@pytest.mark.parametrize("raw, number", [("12", 12), ("012", 12), (" 7\u0085", 7), ("7\u0085", 7), ("7\n", 7), ("-3", -3), ("7.0", None),
+                                         ("", None), (None, None), ("2147483648", None), ("0000000012", 12)])
+def test_whole_number_rule(spark, raw, number):
+    assert one(spark, text.whole_number, raw) == number
+
+
 @pytest.mark.parametrize("line, fields", [
     ("a,,b", ["a", "", "b"]),
     ("a,", ["a", ""]),

@@ -8,7 +8,7 @@ import pytest
 
 from tests import fixtures
 from wardline.plans.archive import RESULT_ORDER, Archive
-from wardline.plans.results import numbered_rows
+from wardline.plans.results import numbered_rows, rows_to_merge
 
 DAY = dt.datetime(2020, 1, 1)
 # Files made up for the test: a second file of the same contest, and a file with a missing line.
@@ -26,3 +26,12 @@ def test_ids_follow_the_order_of_rows(spark, extra, sorted_rows):
     assert [[r[c] for c in columns] for r in found] == [[r[c] for c in columns] for r in ordered]
 
     assert any("numbering-" in file for file in rows.inputFiles()) == sorted_rows
+
+
+@pytest.mark.parametrize("extra", [[], SECOND, GAP, SECOND + SECOND])
+def test_ids_of_rows_to_merge_are_unique_whatever_the_lines(spark, extra):
+    archive = Archive(spark, fixtures.results_archive(extra))
+    rows, files = rows_to_merge(archive, start=7)
+    ids = [r.result_id for r in rows.collect()]
+    assert len(ids) == len(set(ids)) == archive.result_rows().count() and min(ids) >= 7
+    assert {r.path for r in rows.collect()} == {r.path for r in files.collect()}
