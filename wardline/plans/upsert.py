@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.plans.archive import RESULT_COLUMNS, Archive
-from wardline.plans.results import STORED_COLUMNS, numbered_rows, results_table
+from wardline.plans.results import STORED_COLUMNS, numbered_rows, results_table, rows_to_merge
 from wardline.session import scratch_path
 from wardline.sources import tables as t
 from wardline.sources.deliveries import latest_deliveries
@@ -49,23 +49,24 @@ def affected_files(all_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         "path", "delivery_id")
 
 
-def replace_file_rows(table: VersionedTable, affected: DataFrame, new_rows_of: Callable[[int], DataFrame]) -> MergeReport:
+def replace_file_rows(table: VersionedTable, affected: DataFrame,
+                      new_rows_of: Callable[[int], tuple[DataFrame, DataFrame]]) -> MergeReport:
     """Replace the stored rows of the ``affected`` paths with freshly loaded rows.
 
     ``new_rows_of(start)`` returns the affected files' rows numbered from
-    ``start``. Only the years of removed or added rows are written anew.
+    ``start``, and a table with the ``year`` of each file that has rows. Only the years of removed or added rows are written anew.
     """
     stored = table.read().select(*STORED_COLUMNS)
     paths = affected.select("path").distinct()
     old_rows = stored.join(paths, "path", "left_semi")
-    new_rows = new_rows_of((stored.agg(F.max("result_id")).first()[0] or 0) + 1)
+    new_rows, new_files = new_rows_of((stored.agg(F.max("result_id")).first()[0] or 0) + 1)
     # Both sides stay readable after the merge, as no stored file is ever replaced.
     before = old_rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_removed"))
     after = new_rows.groupBy("path").agg(F.count(F.lit(1)).alias("rows_added"))
     report = before.join(after, "path", "full_outer").select(
         "path", F.when(F.col("rows_removed").isNotNull(), F.lit("replaced")).otherwise(F.lit("added")).alias("change"),
         F.coalesce("rows_removed", F.lit(0)).alias("rows_removed"), F.coalesce("rows_added", F.lit(0)).alias("rows_added"))
-    years = {r[0] for r in old_rows.select("year").union(new_rows.select("year")).distinct().collect()}
+    years = {r[0] for r in old_rows.select("year").union(new_files.select("year")).distinct().collect()}
     in_years = F.coalesce(F.col("year").isin([y for y in years if y is not None]), F.lit(None in years))
     table.publish(stored.where(in_years).join(paths, "path", "left_anti").unionByName(new_rows), years)
     return MergeReport(replaced_files=report.where(F.col("change") == "replaced").select("path"),
@@ -76,11 +77,14 @@ def replace_file_rows(table: VersionedTable, affected: DataFrame, new_rows_of: C
 
 def merge_lines(tables_dir: str, table: VersionedTable, all_lines: DataFrame, new_lines: DataFrame) -> MergeReport:
     """Merge ``new_lines`` (already part of ``all_lines``) into the results table."""
-    affected = affected_files(all_lines, new_lines)
+    # Every scan of the log below asks for the affected files, so they are found once.
+    staged = scratch_path(table.spark, "affected-files")
+    affected_files(all_lines, new_lines).write.parquet(staged)
+    affected = table.spark.read.schema("path string, delivery_id bigint").parquet(staged)
     current = all_lines.join(affected, ["path", "delivery_id"], "left_semi")
 
-    def new_rows_of(start: int) -> DataFrame:
-        return numbered_rows(Archive(table.spark, tables_dir, lines=current), start)
+    def new_rows_of(start: int) -> tuple[DataFrame, DataFrame]:
+        return rows_to_merge(Archive(table.spark, tables_dir, lines=current), start)
 
     return replace_file_rows(table, affected, new_rows_of)
 
