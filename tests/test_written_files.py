@@ -37,6 +37,12 @@ def test_rekeyed_files_load_without_a_delivered_key(spark, tmp_path):
     assert {r.path: r.reason for r in run.load.rejected_files.collect()} == {"1/7.csv": "no options", "1/8.csv": "no rows"}
 
 
+def test_headers_come_from_the_file_table(spark, odd, tmp_path):
+    run = rekey.run_rekey(spark, odd, str(tmp_path / "csv"))
+    assert "rekeyed-files" in " ".join(run.paths.inputFiles())
+    same_rows(run.written.select("path", "line_no", "line"), rekey.csv_file_lines(rekey.rekeyed_lines(Archive(spark, odd))))
+
+
 def test_loading_written_files_equals_loading_without_writing(spark, odd):
     archive = Archive(spark, odd)
     lines = rekey.csv_file_lines(rekey.rekeyed_lines(archive)).withColumnRenamed("value", "line")
