@@ -181,6 +181,17 @@ def test_unlabelled_documents_stay_in_the_corpus(spark):
     assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()} == {0, 1}
 
 
+def test_large_batches_are_scored_in_parts(monkeypatch):
+    pieces = ("a", "b", "ab")
+    table = np.array([[0.5, 0.1], [0.2, 0.6], [0.3, 0.3]])
+    texts = pd.Series(["ab ba", "", "b", "aab 1", "bb"] * 3)
+    whole = language_id.Scorer(pieces, table).texts(texts)
+    monkeypatch.setattr(language_id, "TEXTS_AT_ONCE", 2)
+    monkeypatch.setattr(language_id, "WORDS_AT_ONCE", 1)
+    parts = language_id.Scorer(pieces, table).texts(texts)
+    assert np.allclose(whole[0], parts[0]) and (whole[1] == parts[1]).all()
+
+
 def test_missing_languages_are_filled(spark):
     texts = {"aa": "the cat and the dog with this house", "bb": "der hund und die katze mit dem haus"}
     rows = [(i, lang, texts[lang]) for i in range(40) for lang in texts]

@@ -35,7 +35,7 @@ NO_RANK = np.int32(1 << 30)
 PLACE = np.int32
 TEXT_BYTES = 10 << 20
 KNOWN_WORDS = 300_000
-WORDS_AT_ONCE = 200_000
+WORDS_AT_ONCE = 50_000
 
 
 class RankQueue:

@@ -39,6 +39,9 @@ RARE = 1e-6
 TEXTS_PER_LANGUAGE = 4_000
 PASSES = 2
 KNOWN_WORDS = 400_000
+#: Words and texts scored in one step. A worker keeps the memory of its largest step.
+WORDS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 500
 UNKNOWN = "und"
 
 
@@ -198,12 +201,17 @@ class Scorer:
 
     def texts(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Per text the sums over its words, and whether it has a letter at all."""
+        parts = [self.some_texts(texts[start : start + TEXTS_AT_ONCE]) for start in range(0, len(texts), TEXTS_AT_ONCE)]
+        sums, lettered = zip(*parts) if parts else ([np.zeros((0, self.table.shape[1]))], [np.zeros(0, bool)])
+        return np.concatenate(sums), np.concatenate(lettered)
+
+    def some_texts(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         if len(self.codes) > KNOWN_WORDS:
             self.forget()
         uses = [np.fromiter(map(self.codes.__getitem__, WORD.findall(text.lower())), np.int64) for text in texts]
         fresh = list(islice(self.codes, len(self.scores), None))
-        for start in range(0, len(fresh), 50_000):
-            letters, starts, lengths = lattice(part := fresh[start : start + 50_000])
+        for start in range(0, len(fresh), WORDS_AT_ONCE):
+            letters, starts, lengths = lattice(part := fresh[start : start + WORDS_AT_ONCE])
             order = np.argsort(-np.fromiter(map(len, part), np.int64, len(part)), kind="stable")
             sums = forward(self.pieces.found(letters), self.table, starts, lengths)
             scores = np.empty((len(part), self.table.shape[1]))
