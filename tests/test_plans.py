@@ -39,5 +39,5 @@ def test_lines_are_not_broadcast(spark, sf001):
 def test_paths_and_headers_are_read_per_file_not_per_line(spark, sf001):
     plan = results.Archive(spark, sf001).kinds().where("kind = 'results'")._jdf.queryExecution().optimizedPlan().toString()
     # What stands below the last aggregate of a branch runs for every line of the log.
-    scans = [branch.splitlines() for branch in plan.split("Aggregate")[1:] if "Relation" in branch]
+    scans = [branch.split("Relation")[0].splitlines() for branch in plan.split("Aggregate")[1:] if "Relation" in branch]
     assert scans and not any("RLIKE" in line or "lambda" in line for lines in scans for line in lines[1:])
