@@ -41,3 +41,9 @@ def test_paths_and_headers_are_read_per_file_not_per_line(spark, sf001):
     # What stands below the last aggregate of a branch runs for every line of the log.
     scans = [branch.split("Relation")[0].splitlines() for branch in plan.split("Aggregate")[1:] if "Relation" in branch]
     assert scans and not any("RLIKE" in line or "lambda" in line for lines in scans for line in lines[1:])
+
+
+def test_percentages_are_read_once_per_cell(spark, sf001):
+    # A value that a filter works out again costs its patterns once per use in the condition.
+    filters = [line for line in plan_text(views.percent_mismatches(spark, sf001)).splitlines() if "Filter" in line]
+    assert filters and not any("regexp_extract(cells" in line for line in filters)
