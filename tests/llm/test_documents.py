@@ -127,6 +127,16 @@ def test_bpe_agrees_with_its_library_and_decodes(spark):
     assert {r.doc_id: len(r.token_ids) for r in rows} == {1: 0, 2: 2}
 
 
+def test_short_pieces_merge_as_in_the_queue():
+    draw = random.Random(11)
+    with open(byte_bpe.default_ranks(), "rb") as file:
+        vocabulary = byte_bpe.Vocabulary(file.read())
+    pieces = ["".join(draw.choices(" aeinstr'=-1é", k=draw.randint(1, 16))).encode() for _ in range(2000)]
+    ids, ends = vocabulary.encode_short(pieces)
+    expected, expected_ends = vocabulary.encode_queued(pieces)
+    assert ids.tolist() == expected.tolist() and ends.tolist() == expected_ends.tolist()
+
+
 def test_secrets_in_encoded_layers():
     secret = "token=abcdefgh12345"
     coded = base64.b64encode(secret.encode()).decode()

@@ -5,10 +5,13 @@ linked list of tokens. A two-level bitmap marks the filled buckets, so finding
 the lowest rank is two find-first-set steps however long the text is. Entries
 are never removed from buckets; one whose pair has changed is skipped.
 
-All distinct words of a batch share one linked list and one queue: a step pops
-a rank and merges every place that holds it. If a merge makes a pair of lower
-rank while the same word has more places of the popped rank, their order
+All distinct long words of a batch share one linked list and one queue: a step
+pops a rank and merges every place that holds it. If a merge makes a pair of
+lower rank while the same word has more places of the popped rank, their order
 matters, and that word is encoded again alone, one merge at a time.
+
+Short words need no queue. Those that hold equally many tokens are the rows of
+one matrix, and a step merges the best pair of every row.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ PLACE = np.int32
 TEXT_BYTES = 10 << 20
 KNOWN_WORDS = 300_000
 WORDS_AT_ONCE = 50_000
+SHORT_BYTES = 32
 
 
 class RankQueue:
@@ -135,6 +139,58 @@ class Vocabulary:
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces end to end, and where each piece's ids start."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        results = []
+        for numbers, encode in ((np.flatnonzero(sizes <= SHORT_BYTES), self.encode_short),
+                                (np.flatnonzero(sizes > SHORT_BYTES), self.encode_queued)):
+            if len(numbers):
+                results.append((numbers, *encode([pieces[i] for i in numbers.tolist()])))
+        if len(results) == 1:
+            return results[0][1:]
+        (short, ids, at), (long, more, more_at) = results
+        starts, counts = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        starts[short], counts[short] = at[:-1], np.diff(at)
+        starts[long], counts[long] = more_at[:-1] + len(ids), np.diff(more_at)
+        return gathered(np.concatenate((ids, more)), starts, counts), np.concatenate(([0], np.cumsum(counts)))
+
+    def encode_short(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_pieces`` for short pieces: each step merges the leftmost pair of the lowest rank in every piece."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        starts = np.cumsum(sizes) - sizes
+        letters = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        counts, ended = np.zeros(len(pieces), np.int64), []
+        longest = int(sizes.max())
+        numbers, ids, ranks = np.zeros(0, np.int64), np.zeros((0, longest), np.int32), np.zeros((0, longest - 1), np.int32)
+        for size in range(longest, 0, -1):
+            fresh = np.flatnonzero(sizes == size)
+            own = letters[starts[fresh][:, None] + np.arange(size)]
+            numbers, ids = np.concatenate((numbers, fresh)), np.concatenate((ids, own))
+            ranks = np.concatenate((ranks, self.merged(own[:, :-1], own[:, 1:])))
+            best = ranks.argmin(axis=1) if size > 1 else np.zeros(len(ids), np.int64)
+            lowest = ranks[np.arange(len(ids)), best] if size > 1 else np.full(len(ids), NO_RANK)
+            done = lowest == NO_RANK
+            counts[numbers[done]] = size
+            ended.append((numbers[done], ids[done]))
+            if size == 1:
+                break
+            numbers, ids, ranks, best, lowest = (values[~done] for values in (numbers, ids, ranks, best, lowest))
+            rows, column = np.arange(len(ids)), np.arange(size)
+            ids[rows, best] = lowest
+            ids = ids[column != best[:, None] + 1].reshape(len(ids), size - 1)
+            ranks = ranks[column[:-1] != best[:, None]].reshape(len(ids), size - 2)
+            for shift in (-1, 0):
+                pair = best + shift
+                inside = np.flatnonzero((pair >= 0) & (pair < size - 2))
+                pair = pair[inside]
+                ranks[inside, pair] = self.merged(ids[inside, pair], ids[inside, pair + 1])
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        result = np.empty(ends[-1], np.int32)
+        for numbers, ids in ended:
+            result[ends[numbers][:, None] + np.arange(ids.shape[1])] = ids
+        return result, ends
+
+    def encode_queued(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_pieces`` for pieces of any length."""
         sizes = np.array([len(p) for p in pieces], np.int64)
         starts = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
