@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -137,6 +138,17 @@ def test_short_pieces_merge_as_in_the_queue():
     assert ids.tolist() == expected.tolist() and ends.tolist() == expected_ends.tolist()
 
 
+def test_workers_forget_the_words_of_a_large_batch(spark):
+    text = " ".join("".join(chr(97 + number // 26 ** place % 26) for place in range(4)) for number in range(60_000))
+    with open(byte_bpe.default_ranks(), "rb") as file:
+        vocabulary = byte_bpe.vocabulary(file.read())
+    byte_bpe.encoder(spark, byte_bpe.default_ranks()).func(pa.array([text]))
+    assert len(vocabulary.codes) <= byte_bpe.KEPT_WORDS
+    identify = language_id.identifier(spark, ["one"], ("a", "b"), np.array([[0.5], [0.5]]))
+    assert identify.func(pd.Series([text])).lang.tolist() == ["one"]
+    assert all(len(scorer.codes) <= language_id.KEPT_WORDS for scorer in language_id.SCORERS.values())
+
+
 def test_secrets_in_encoded_layers():
     secret = "token=abcdefgh12345"
     coded = base64.b64encode(secret.encode()).decode()

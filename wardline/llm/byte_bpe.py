@@ -38,6 +38,8 @@ NO_RANK = np.int32(1 << 30)
 PLACE = np.int32
 TEXT_BYTES = 10 << 20
 KNOWN_WORDS = 300_000
+#: Words that stay known after a batch of rows; a worker keeps their memory while other jobs run in it.
+KEPT_WORDS = 50_000
 WORDS_AT_ONCE = 50_000
 SHORT_BYTES = 32
 
@@ -360,6 +362,8 @@ def encoder(spark: SparkSession, rank_path: str):
         for start, end in chunks(sizes, TEXT_BYTES):
             ids, starts = vocab.encode(texts[start:end].to_pylist())
             parts.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())))
+        if len(vocab.codes) > KEPT_WORDS:
+            vocab.forget()
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode

@@ -39,6 +39,8 @@ RARE = 1e-6
 TEXTS_PER_LANGUAGE = 4_000
 PASSES = 2
 KNOWN_WORDS = 400_000
+#: Words that stay known after a batch of rows; a worker keeps their memory while other jobs run in it.
+KEPT_WORDS = 50_000
 #: Words and texts scored in one step. A worker keeps the memory of its largest step.
 WORDS_AT_ONCE = 10_000
 TEXTS_AT_ONCE = 500
@@ -238,6 +240,8 @@ def identifier(spark: SparkSession, languages: list[str], pieces: tuple[str, ...
             SCORERS.clear()
             SCORERS[model] = Scorer(*shared.value)
         sums, lettered = SCORERS[model].texts(texts.fillna(""))
+        if len(SCORERS[model].codes) > KEPT_WORDS:
+            SCORERS[model].forget()
         if not len(texts) or not languages:
             return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
         best = sums.argmax(axis=1)
