@@ -203,6 +203,13 @@ def test_unlabelled_documents_stay_in_the_corpus(spark):
     assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()} == {0, 1}
 
 
+def test_corpus_texts_are_scored_once(spark):
+    # Texts and labels are made up for the test.
+    docs = spark.createDataFrame([(i, "en", "some words", "web") for i in range(8)], "doc_id long, lang string, text string, source string")
+    plan = corpus_pipeline.identified(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_large_batches_are_scored_in_parts(monkeypatch):
     pieces = ("a", "b", "ab")
     table = np.array([[0.5, 0.1], [0.2, 0.6], [0.3, 0.3]])

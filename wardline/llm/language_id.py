@@ -249,7 +249,8 @@ def identifier(spark: SparkSession, languages: list[str], pieces: tuple[str, ...
         return pd.DataFrame({"lang": np.where(lettered, np.array(languages, object)[best], UNKNOWN),
                              "score": np.where(lettered, score, 0.0)})
 
-    return F.pandas_udf(identify, "lang string, score double")
+    # A filter on a deterministic function would be planned below the column, and every text scored twice in two workers.
+    return F.pandas_udf(identify, "lang string, score double").asNondeterministic()
 
 
 def trained_identifier(spark: SparkSession, docs: DataFrame, vocabulary_path: str | None = None):
