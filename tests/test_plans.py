@@ -47,3 +47,8 @@ def test_percentages_are_read_once_per_cell(spark, sf001):
     # A value that a filter works out again costs its patterns once per use in the condition.
     filters = [line for line in plan_text(views.percent_mismatches(spark, sf001)).splitlines() if "Filter" in line]
     assert filters and not any("regexp_extract(cells" in line for line in filters)
+
+
+def test_map_votes_are_moved_as_lines_not_as_option_rows(spark, sf001):
+    moves = [line for line in plan_text(views.mapping_data(spark, sf001)).splitlines() if "Exchange" in line]
+    assert moves and not any("option_name" in line for line in moves)
